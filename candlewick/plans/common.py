@@ -57,3 +57,39 @@ def reuse_daily_close(root: str, stored: DataFrame):
         yield
     finally:
         _STORED_DAILY.pop(root, None)
+
+
+# --- reference SQL (DuckDB) over the landed tables registered as views --------
+
+# Run date the reference queries assume; equal to the jobs' default.
+SQL_AS_OF = "DATE '2025-01-01'"
+
+
+def sql_double(x: float) -> str:
+    """A double literal that parses to exactly ``x``."""
+    return f"CAST('{x!r}' AS DOUBLE)"
+
+
+def sql_closing_date(ms: str) -> str:
+    return f"CAST(DATE '1970-01-01' + CAST(floor({ms} / 86400000) AS INTEGER) - 1 AS DATE)"
+
+
+def sql_latest(value: str, order: str) -> str:
+    """Value at the greatest ``order`` among rows with a value; ties take the greatest value."""
+    return f"first({value} ORDER BY {order} DESC, {value} DESC) FILTER (WHERE {value} IS NOT NULL)"
+
+
+def _clean(c: str) -> str:
+    return f"CASE WHEN NOT isnan({c}) THEN {c} END"
+
+
+DAILY_CLOSE_SQL = f"""
+SELECT asset_id, date,
+       {sql_latest('price', 'ts_ms')} AS price,
+       {sql_latest('market_cap', 'ts_ms')} AS market_cap,
+       {sql_latest('total_volume', 'ts_ms')} AS total_volume
+FROM (SELECT asset_id, ts_ms, {sql_closing_date('ts_ms')} AS date,
+             {_clean('price')} AS price, {_clean('market_cap')} AS market_cap, {_clean('total_volume')} AS total_volume
+      FROM chart_points)
+GROUP BY asset_id, date
+"""

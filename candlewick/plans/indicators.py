@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.daily import latest_by, price_series
 from candlewick.operators.smoothing import EMA_SPANS, ema_family, extend_ema
 from candlewick.operators.windows import bollinger, previous, sma, trailing_mean
-from candlewick.plans.common import daily_closes, stored_path
+from candlewick.plans.common import DAILY_CLOSE_SQL, SQL_AS_OF, daily_closes, sql_double, stored_path
 from candlewick.session import resolve_as_of
 from candlewick.sinks import append_table, replace_table
 
@@ -162,3 +162,98 @@ def market_breadth(spark: SparkSession, root: str, as_of: str | None = None) ->
         F.count(F.when(F.col("rsi_14") < 30, 1)).alias("oversold"),
     )
     return out.withColumn("pct_above_sma_50", 100.0 * F.col("above_sma_50") / F.col("assets"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+
+SERIES_SQL = f"""
+SELECT asset_id, date, price, market_cap, total_volume,
+       row_number() OVER (PARTITION BY asset_id ORDER BY date) AS rn
+FROM ({DAILY_CLOSE_SQL}) WHERE price IS NOT NULL AND date < {SQL_AS_OF}
+"""
+
+
+def _ema_step(prev: str, span: int, x: str) -> str:
+    a = 2.0 / (span + 1)
+    return f"({sql_double(1.0 - a)} * {prev} + {sql_double(a)} * {x})"
+
+
+_RSI_A = 2.0 / 15
+_SIG_A = 2.0 / 10
+
+# The recursion of every exponential indicator, one step per series row.
+RECURSIVE_SQL = f"""
+WITH RECURSIVE s AS ({SERIES_SQL}),
+r AS (
+  SELECT asset_id, rn, price AS prev, price AS e9, price AS e12, price AS e20, price AS e26, price AS e50, price AS e200,
+         CAST(0 AS DOUBLE) AS sig, CAST(0 AS DOUBLE) AS ag, CAST(0 AS DOUBLE) AS al
+  FROM s WHERE rn = 1
+  UNION ALL
+  SELECT s.asset_id, s.rn, s.price,
+         {_ema_step('r.e9', 9, 's.price')}, {_ema_step('r.e12', 12, 's.price')}, {_ema_step('r.e20', 20, 's.price')},
+         {_ema_step('r.e26', 26, 's.price')}, {_ema_step('r.e50', 50, 's.price')}, {_ema_step('r.e200', 200, 's.price')},
+         ({sql_double(1.0 - _SIG_A)} * r.sig + {sql_double(_SIG_A)} * ({_ema_step('r.e12', 12, 's.price')} - {_ema_step('r.e26', 26, 's.price')})),
+         ({sql_double(1.0 - _RSI_A)} * r.ag + {sql_double(_RSI_A)} * greatest(s.price - r.prev, 0)),
+         ({sql_double(1.0 - _RSI_A)} * r.al + {sql_double(_RSI_A)} * greatest(r.prev - s.price, 0))
+  FROM r JOIN s ON s.asset_id = r.asset_id AND s.rn = r.rn + 1
+),
+ind AS (
+  SELECT s.asset_id, s.date, s.rn, s.price, s.market_cap, s.total_volume,
+         avg(s.price) OVER (PARTITION BY s.asset_id ORDER BY s.rn ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS sma_10,
+         avg(s.price) OVER (PARTITION BY s.asset_id ORDER BY s.rn ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma_20,
+         avg(s.price) OVER (PARTITION BY s.asset_id ORDER BY s.rn ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS sma_50,
+         CASE WHEN count(s.price) OVER w20 = 20 THEN avg(s.price) OVER w20 END AS middle_band,
+         CASE WHEN count(s.price) OVER w20 = 20 THEN stddev_samp(s.price) OVER w20 END AS sd,
+         r.e9 AS ema_9, r.e12 AS ema_12, r.e20 AS ema_20, r.e26 AS ema_26, r.e50 AS ema_50, r.e200 AS ema_200,
+         r.e12 - r.e26 AS macd_line, r.sig AS signal_line, (r.e12 - r.e26) - r.sig AS histogram,
+         CASE WHEN r.al = 0 THEN (CASE WHEN r.ag > 0 THEN CAST(100 AS DOUBLE) END)
+              ELSE 100 - 100 / (1 + r.ag / r.al) END AS rsi_14
+  FROM s JOIN r ON s.asset_id = r.asset_id AND s.rn = r.rn
+  WINDOW w20 AS (PARTITION BY s.asset_id ORDER BY s.rn ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+full_ind AS (
+  SELECT *, middle_band + 2 * sd AS upper_band, middle_band - 2 * sd AS lower_band,
+         (middle_band + 2 * sd) - (middle_band - 2 * sd) AS bb_width,
+         CASE WHEN (middle_band + 2 * sd) - (middle_band - 2 * sd) <> 0
+              THEN (price - (middle_band - 2 * sd)) / ((middle_band + 2 * sd) - (middle_band - 2 * sd)) END AS percent_b
+  FROM ind
+),
+panel AS (
+  SELECT * FROM full_ind
+  WHERE date BETWEEN {SQL_AS_OF} - INTERVAL 180 DAY AND {SQL_AS_OF} - INTERVAL 1 DAY AND sma_10 IS NOT NULL
+),
+panel_vol AS (
+  SELECT *, avg(total_volume) OVER (PARTITION BY asset_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS volume_avg_7
+  FROM panel
+)
+"""
+
+MOVING_AVERAGES_SQL = RECURSIVE_SQL + "SELECT asset_id, date, price, sma_10, sma_20, sma_50 FROM full_ind"
+EMA_TABLE_SQL = RECURSIVE_SQL + "SELECT asset_id, date, price, ema_9, ema_12, ema_20, ema_26, ema_50, ema_200 FROM full_ind"
+MACD_TABLE_SQL = RECURSIVE_SQL + "SELECT asset_id, date, macd_line, signal_line, histogram FROM full_ind"
+RSI_TABLE_SQL = RECURSIVE_SQL + "SELECT asset_id, date, rsi_14 FROM full_ind"
+BOLLINGER_TABLE_SQL = RECURSIVE_SQL + (
+    "SELECT asset_id, date, price, middle_band, upper_band, lower_band, bb_width, percent_b FROM full_ind"
+)
+INDICATOR_PANEL_SQL = RECURSIVE_SQL + f"SELECT {', '.join(PANEL_COLUMNS)} FROM panel"
+TRAILING_VOLUME_SQL = RECURSIVE_SQL + "SELECT asset_id, date, total_volume, volume_avg_7 FROM panel_vol"
+EMA_CROSSOVERS_SQL = RECURSIVE_SQL + """
+SELECT asset_id, date, direction FROM (
+  SELECT asset_id, date, CASE WHEN ema_12 > ema_26 THEN 'up' ELSE 'down' END AS direction,
+         lag(CASE WHEN ema_12 > ema_26 THEN 'up' ELSE 'down' END) OVER (PARTITION BY asset_id ORDER BY date) AS prev
+  FROM full_ind)
+WHERE prev IS NOT NULL AND prev <> direction
+"""
+EMA_INCREMENTAL_SQL = RECURSIVE_SQL + (
+    "SELECT asset_id, date, price, ema_9, ema_12, ema_20, ema_26, ema_50, ema_200 FROM full_ind "
+    "WHERE date >= DATE '2024-10-01'"
+)
+MARKET_BREADTH_SQL = RECURSIVE_SQL + """
+SELECT date, count(*) AS assets,
+       count(*) FILTER (WHERE price > sma_50) AS above_sma_50,
+       count(*) FILTER (WHERE rsi_14 > 70) AS overbought,
+       count(*) FILTER (WHERE rsi_14 < 30) AS oversold,
+       100.0 * count(*) FILTER (WHERE price > sma_50) / count(*) AS pct_above_sma_50
+FROM panel GROUP BY date
+"""
