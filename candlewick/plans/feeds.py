@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions import (
+    SENTIMENT_ORDINALS,
     closing_date,
     epoch_seconds_date,
     finite_number,
@@ -21,11 +22,12 @@ from candlewick.functions import (
     utc_date,
 )
 from candlewick.operators.daily import latest_by
-from candlewick.plans.common import prepare, stored_path
+from candlewick.plans.common import prepare, sql_closing_date, sql_latest, stored_path
 from candlewick.sinks import append_table, replace_partitions, replace_table, with_descriptions
 from candlewick.sources.payloads import (
     CHART_ARRAYS,
     SNAPSHOT_COLUMNS,
+    SNAPSHOT_MEASURES,
     chart_points_long,
     parse_chart_payloads,
     parse_sentiment_payloads,
@@ -339,3 +341,160 @@ def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     rejected = chart.unionByName(snap).unionByName(senti)
     stored = replace_table(rejected, stored_path(spark, root, "quarantine/payloads"))
     return stored.select("feed", "record_id", "reason")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+def _sql_chart_valid(arrays) -> str:
+    checks = " AND ".join(
+        f"coalesce(json_type(body, '$.{a}'), '') = 'ARRAY' AND TRY_CAST(json_extract(body, '$.{a}') AS DOUBLE[][]) IS NOT NULL"
+        for a in arrays
+    )
+    return f"(CASE WHEN json_valid(body) THEN ({checks}) ELSE FALSE END)"
+
+
+def _sql_chart_points(payloads: str, arrays) -> str:
+    """Points of the given payloads matched across ``arrays`` by exact epoch ms."""
+    parts = []
+    for a in arrays:
+        parts.append(
+            f"{a} AS (SELECT payload_id, asset_id, fetched_at, CAST(pair[1] AS BIGINT) AS ms, "
+            f"CASE WHEN NOT isnan(pair[2]) THEN pair[2] END AS v "
+            f"FROM (SELECT payload_id, asset_id, fetched_at, unnest(CAST(json_extract(body, '$.{a}') AS DOUBLE[][])) AS pair "
+            f"FROM {payloads}))"
+        )
+    first = arrays[0]
+    joins = " ".join(f"JOIN {a} ON {a}.payload_id = {first}.payload_id AND {a}.ms = {first}.ms" for a in arrays[1:])
+    values = ", ".join(f"{a}.v AS {ARRAY_MEASURE[a]}" for a in arrays)
+    return (
+        ", ".join(parts)
+        + f", pts AS (SELECT {first}.payload_id, {first}.asset_id, {first}.fetched_at, {first}.ms, {values} "
+        f"FROM {first} {joins})"
+    )
+
+
+def _sql_newest_chart(arrays, payload_filter: str = "TRUE") -> str:
+    measures = [ARRAY_MEASURE[a] for a in arrays]
+    picks = ", ".join(f"{sql_latest(m, 'ms')} AS {m}" for m in measures)
+    return f"""
+WITH valid AS (SELECT * FROM chart_payloads WHERE {_sql_chart_valid(arrays)} AND {payload_filter}),
+chosen AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY fetched_at DESC, payload_id DESC) AS k
+                          FROM valid) WHERE k = 1),
+{_sql_chart_points('chosen', arrays)}
+SELECT asset_id, {sql_closing_date('ms')} AS date, {picks}
+FROM pts GROUP BY asset_id, {sql_closing_date('ms')}
+"""
+
+
+INGEST_MARKET_CHART_SQL = _sql_newest_chart(CHART_ARRAYS)
+INGEST_STABLECOIN_SQL = _sql_newest_chart(
+    STABLECOIN_ARRAYS,
+    "(asset_id = 3 OR asset_id IN (SELECT asset_id FROM assets WHERE category = 'stablecoin'))",
+)
+
+PRICE_HISTORY_UPSERT_SQL = f"""
+WITH valid AS (SELECT * FROM chart_payloads WHERE {_sql_chart_valid(CHART_ARRAYS)}),
+{_sql_chart_points('valid', CHART_ARRAYS)},
+per_payload AS (
+  SELECT asset_id, {sql_closing_date('ms')} AS date, payload_id, fetched_at,
+         {sql_latest('price', 'ms')} AS price, {sql_latest('market_cap', 'ms')} AS market_cap,
+         {sql_latest('total_volume', 'ms')} AS total_volume
+  FROM pts GROUP BY asset_id, {sql_closing_date('ms')}, payload_id, fetched_at
+)
+SELECT asset_id, date, price, market_cap, total_volume, payload_id AS source_payload_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset_id, date ORDER BY fetched_at DESC, payload_id DESC) AS k FROM per_payload)
+WHERE k = 1
+"""
+
+_ISO_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+_TS = "json_extract_string(body, '$.status.timestamp')"
+
+# Accepted snapshots: instant truncated to microseconds, UTC date and the twelve measures.
+GLOBAL_ROWS_SQL = f"""
+SELECT snapshot_id,
+       make_timestamp(CAST(epoch(CAST(left({_TS}, 19) AS TIMESTAMP)) AS BIGINT) * 1000000
+         + CAST(left(rpad(coalesce(regexp_extract({_TS}, '\\.(\\d+)', 1), ''), 9, '0'), 6) AS BIGINT)) AS status_ts,
+       CAST(left({_TS}, 10) AS DATE) AS date,
+       {", ".join(
+           "CASE WHEN NOT isnan(TRY_CAST(json_extract(body, '$." + ".".join(path) + "') AS DOUBLE)) THEN "
+           "TRY_CAST(json_extract(body, '$." + ".".join(path) + "') AS DOUBLE) END AS " + name
+           for path, name in zip(SNAPSHOT_MEASURES, SNAPSHOT_COLUMNS))}
+FROM market_snapshots
+WHERE CASE WHEN json_valid(body) THEN regexp_matches(coalesce({_TS}, ''), '{_ISO_RE}') ELSE FALSE END
+"""
+INGEST_GLOBAL_METRICS_SQL = f"SELECT {', '.join(GLOBAL_COLUMNS)} FROM ({GLOBAL_ROWS_SQL})"
+
+_SENTIMENT_LABEL_SQL = "CASE value_classification " + " ".join(
+    f"WHEN '{k}' THEN CAST({v} AS BIGINT)" for k, v in SENTIMENT_ORDINALS.items()
+) + " END"
+
+SENTIMENT_READINGS_SQL = """
+SELECT payload_id, index_name, fetched_at,
+       json_extract_string(r, '$.value') AS value_text, json_extract_string(r, '$.value_classification') AS value_classification,
+       json_extract_string(r, '$.timestamp') AS ts_text
+FROM (SELECT payload_id, index_name, fetched_at, unnest(CAST(json_extract(body, '$.data') AS JSON[])) AS r
+      FROM sentiment_payloads
+      WHERE CASE WHEN json_valid(body) THEN coalesce(json_type(body, '$.data'), '') = 'ARRAY' ELSE FALSE END)
+"""
+
+INGEST_SENTIMENT_INDEX_SQL = f"""
+WITH rd AS ({SENTIMENT_READINGS_SQL}),
+ok AS (
+  SELECT index_name, payload_id, fetched_at, value_classification, TRY_CAST(value_text AS INTEGER) AS value,
+         CAST(DATE '1970-01-01' + CAST(floor(TRY_CAST(ts_text AS BIGINT) / 86400) AS INTEGER) AS DATE) AS date
+  FROM rd
+  WHERE regexp_full_match(coalesce(value_text, ''), '[+-]?[0-9]+') AND regexp_full_match(coalesce(ts_text, ''), '[+-]?[0-9]+')
+    AND TRY_CAST(value_text AS INTEGER) IS NOT NULL AND TRY_CAST(ts_text AS BIGINT) IS NOT NULL
+)
+SELECT index_name, date, value, value_classification, {_SENTIMENT_LABEL_SQL} AS numeric_sentiment FROM (
+  SELECT *, row_number() OVER (PARTITION BY index_name, date
+                               ORDER BY fetched_at DESC, payload_id DESC, value DESC, value_classification DESC NULLS LAST) AS k
+  FROM ok) WHERE k = 1
+"""
+LATEST_SENTIMENT_READINGS_SQL = f"""
+SELECT index_name, date, value, value_classification, numeric_sentiment FROM (
+  SELECT *, row_number() OVER (PARTITION BY index_name ORDER BY date DESC) AS n FROM ({INGEST_SENTIMENT_INDEX_SQL}))
+WHERE n <= 365
+"""
+
+INGEST_ASSET_METRIC_SQL = """
+SELECT asset, date, mvrv FROM (
+  SELECT asset, CAST(left(time, 10) AS DATE) AS date, TRY_CAST(CapMVRVCur AS DOUBLE) AS mvrv,
+         row_number() OVER (PARTITION BY asset, CAST(left(time, 10) AS DATE)
+                            ORDER BY fetched_at DESC, TRY_CAST(CapMVRVCur AS DOUBLE) DESC) AS k
+  FROM asset_metrics WHERE isfinite(TRY_CAST(CapMVRVCur AS DOUBLE)))
+WHERE k = 1
+"""
+
+MACRO_ROWS_SQL = """
+SELECT series_id, CAST(date AS DATE) AS date,
+       CASE WHEN NOT isnan(TRY_CAST(value AS DOUBLE)) THEN TRY_CAST(value AS DOUBLE) END AS value,
+       CAST(realtime_start AS DATE) AS realtime_start, realtime_end
+FROM macro_observations
+"""
+INGEST_MACRO_SERIES_SQL = f"""
+SELECT series_id, date, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id, date ORDER BY realtime_start DESC, value DESC NULLS LAST) AS k
+  FROM ({MACRO_ROWS_SQL}) WHERE realtime_end = '{OPEN_VINTAGE}')
+WHERE k = 1
+"""
+
+INGEST_DAILY_CLOSES_SQL = """
+SELECT ticker, CAST(left(date, 10) AS DATE) AS date, max(CASE WHEN NOT isnan(close) THEN close END) AS close
+FROM index_bars GROUP BY ticker, CAST(left(date, 10) AS DATE)
+"""
+
+PAYLOAD_QUARANTINE_SQL = f"""
+SELECT 'chart' AS feed, payload_id AS record_id,
+       CASE WHEN NOT json_valid(body) THEN 'unparseable' ELSE 'missing_fields' END AS reason
+FROM chart_payloads WHERE NOT ({_sql_chart_valid(CHART_ARRAYS)})
+UNION ALL
+SELECT 'snapshot', snapshot_id, CASE WHEN NOT json_valid(body) THEN 'unparseable' ELSE 'missing_fields' END
+FROM market_snapshots
+WHERE NOT (CASE WHEN json_valid(body) THEN regexp_matches(coalesce({_TS}, ''), '{_ISO_RE}') ELSE FALSE END)
+UNION ALL
+SELECT 'sentiment', payload_id, CASE WHEN NOT json_valid(body) THEN 'unparseable' ELSE 'missing_fields' END
+FROM sentiment_payloads
+WHERE NOT (CASE WHEN json_valid(body) THEN coalesce(json_type(body, '$.data'), '') = 'ARRAY'
+                AND json_extract_string(body, '$.metadata.error') IS NULL ELSE FALSE END)
+"""

@@ -70,3 +70,23 @@ def land_blocks(spark: SparkSession, root: str) -> DataFrame:
         incoming = incoming.join(landed, ["block_hash", "timestamp_month"], "left_anti")
         return append_table(incoming, path, ["timestamp_month"]).select(*BLOCK_COLUMNS)
     return replace_table(incoming, path, ["timestamp_month"]).select(*BLOCK_COLUMNS)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_UTC_DAY = "CAST(DATE '1970-01-01' + CAST(floor(epoch_us(timestamp) / 86400000000) AS INTEGER) AS DATE)"
+
+DAILY_TRANSACTIONS_SQL = f"""
+SELECT chain, strftime(day, '%Y-%m-%d') AS date, sum(transaction_count) AS total_transactions
+FROM (SELECT DISTINCT block_hash, chain, {_UTC_DAY} AS day, transaction_count
+      FROM blocks WHERE timestamp_month >= DATE '2024-10-01')
+GROUP BY chain, day
+"""
+
+BLOCK_REORGS_SQL = """
+SELECT chain, number, count(*) AS blocks, first(block_hash ORDER BY ts, block_hash) AS first_hash
+FROM (SELECT chain, number, block_hash, min(timestamp) AS ts FROM blocks GROUP BY chain, number, block_hash)
+GROUP BY chain, number HAVING count(*) >= 2
+"""
+
+LAND_BLOCKS_SQL = "SELECT DISTINCT block_hash, number, chain, timestamp, timestamp_month, transaction_count, size FROM blocks"

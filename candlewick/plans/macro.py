@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.daily import latest_by
 from candlewick.plans.common import prepare
-from candlewick.plans.feeds import current_vintage, macro_rows
+from candlewick.plans.feeds import INGEST_MACRO_SERIES_SQL, MACRO_ROWS_SQL, current_vintage, macro_rows
 
 
 def month_index(d) -> F.Column:
@@ -45,3 +45,27 @@ def macro_vintage_as_of(spark: SparkSession, root: str, known_on: str = "2024-06
     return latest_by(in_force, ["series_id", "date"], ["realtime_start", "value"], ["value", "realtime_start"]).select(
         "series_id", "date", "value", "realtime_start"
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+YOY_PERCENT_CHANGE_SQL = f"""
+WITH cur AS ({INGEST_MACRO_SERIES_SQL})
+SELECT c.series_id, c.date, c.value,
+       CASE WHEN p.value <> 0 THEN 100 * (c.value / p.value - 1) END AS yoy_pct
+FROM cur c LEFT JOIN cur p ON p.series_id = c.series_id AND p.date = CAST(c.date - INTERVAL 12 MONTH AS DATE)
+"""
+
+FIRST_N_OBSERVATIONS_SQL = f"""
+SELECT series_id, date, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY date) AS n FROM ({INGEST_MACRO_SERIES_SQL}))
+WHERE n <= 1000
+"""
+
+MACRO_VINTAGE_AS_OF_SQL = f"""
+SELECT series_id, date, value, realtime_start FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id, date ORDER BY realtime_start DESC, value DESC NULLS LAST) AS k
+  FROM ({MACRO_ROWS_SQL})
+  WHERE realtime_start <= DATE '2024-06-30' AND CAST(realtime_end AS DATE) >= DATE '2024-06-30')
+WHERE k = 1
+"""

@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions import latest_value
-from candlewick.plans.common import daily_closes, prepare, stored_path
-from candlewick.plans.feeds import GLOBAL_COLUMNS, global_metric_rows, latest_readings, sentiment_frame, sentiment_readings
-from candlewick.plans.feeds import asset_metric_frame
 from candlewick.operators.daily import latest_by
+from candlewick.plans.common import DAILY_CLOSE_SQL, daily_closes, prepare, sql_latest, stored_path
+from candlewick.plans.feeds import (
+    GLOBAL_COLUMNS,
+    GLOBAL_ROWS_SQL,
+    INGEST_ASSET_METRIC_SQL,
+    INGEST_SENTIMENT_INDEX_SQL,
+    asset_metric_frame,
+    global_metric_rows,
+    latest_readings,
+    sentiment_frame,
+    sentiment_readings,
+)
 from candlewick.sinks import replace_table
 from candlewick.sources.payloads import SNAPSHOT_COLUMNS
 
@@ -117,3 +126,61 @@ def daily_market_table(spark: SparkSession, root: str) -> DataFrame:
     mvrv = latest_by(metric, ["asset", "date"], ["fetched_at", "mvrv"], ["mvrv"]).select("date", "mvrv")
     out = prices.join(totals, "date", "full").join(fear, "date", "full").join(mvrv, "date", "full")
     return out.select("date", "btc_price", "eth_price", "total_market_cap", "btc_dominance", "fear_greed", "mvrv")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+OTHERS_DOMINANCE_SQL = f"""
+SELECT snapshot_id, date, data_eth_dominance, data_btc_dominance,
+       100 - (data_eth_dominance + data_btc_dominance) AS others_dominance
+FROM ({GLOBAL_ROWS_SQL})
+"""
+
+_LEADER_CAPS_SQL = f"""
+SELECT date, max(market_cap) FILTER (WHERE asset_id = {LEADER}) AS cap1,
+       max(market_cap) FILTER (WHERE asset_id = {RUNNER_UP}) AS cap2
+FROM ({DAILY_CLOSE_SQL}) WHERE asset_id IN ({LEADER}, {RUNNER_UP}) GROUP BY date
+"""
+
+ALTCOIN_CAP_RATIO_SQL = f"""
+SELECT g.snapshot_id, g.date,
+       CASE WHEN c.cap1 <> 0 THEN (g.data_quote_USD_total_market_cap - (c.cap1 + c.cap2)) / c.cap1 END AS total_three_divided_btc
+FROM ({GLOBAL_ROWS_SQL}) g LEFT JOIN ({_LEADER_CAPS_SQL}) c ON c.date = g.date
+"""
+
+DAILY_GLOBAL_METRICS_SQL = f"""
+SELECT date, {", ".join(f"{sql_latest(c, 'status_ts')} AS {c}" for c in SNAPSHOT_COLUMNS)}
+FROM ({GLOBAL_ROWS_SQL}) GROUP BY date
+"""
+
+SNAPSHOT_RERUNS_SQL = f"""
+SELECT status_ts, min(date) AS date, count(*) AS snapshots, min(snapshot_id) AS first_snapshot_id
+FROM ({GLOBAL_ROWS_SQL}) GROUP BY status_ts HAVING count(*) >= 2
+"""
+
+CAP_DOMINANCE_SQL = f"""
+SELECT date, total, 100 * cap1 / total AS btc_dominance, 100 * cap2 / total AS eth_dominance,
+       100 - (100 * cap1 / total + 100 * cap2 / total) AS others_dominance
+FROM (SELECT date, sum(market_cap) AS total, count(market_cap) AS caps,
+             max(market_cap) FILTER (WHERE asset_id = {LEADER}) AS cap1,
+             max(market_cap) FILTER (WHERE asset_id = {RUNNER_UP}) AS cap2
+      FROM ({DAILY_CLOSE_SQL}) GROUP BY date)
+WHERE caps > 0
+""".replace("SELECT date, total,", "SELECT date, total AS total_market_cap,")
+
+DAILY_MARKET_TABLE_SQL = f"""
+WITH prices AS (
+  SELECT date, max(price) FILTER (WHERE asset_id = {LEADER}) AS btc_price,
+         max(price) FILTER (WHERE asset_id = {RUNNER_UP}) AS eth_price
+  FROM ({DAILY_CLOSE_SQL}) WHERE asset_id IN ({LEADER}, {RUNNER_UP}) GROUP BY date),
+totals AS (
+  SELECT date, data_quote_USD_total_market_cap AS total_market_cap, data_btc_dominance AS btc_dominance
+  FROM ({DAILY_GLOBAL_METRICS_SQL})),
+fear AS (
+  SELECT date, numeric_sentiment AS fear_greed FROM ({INGEST_SENTIMENT_INDEX_SQL}) WHERE index_name = '{SENTIMENT_INDEX}'),
+mvrv AS (SELECT date, mvrv FROM ({INGEST_ASSET_METRIC_SQL}) WHERE asset = '{VALUATION_ASSET}'),
+dates AS (SELECT date FROM prices UNION SELECT date FROM totals UNION SELECT date FROM fear UNION SELECT date FROM mvrv)
+SELECT d.date, p.btc_price, p.eth_price, t.total_market_cap, t.btc_dominance, f.fear_greed, m.mvrv
+FROM dates d LEFT JOIN prices p USING (date) LEFT JOIN totals t USING (date)
+     LEFT JOIN fear f USING (date) LEFT JOIN mvrv m USING (date)
+"""

@@ -10,7 +10,17 @@ from candlewick.functions import clean_double, closing_date, latest_value
 from candlewick.operators.daily import MARKET_MEASURES, daily_close
 from candlewick.operators.smoothing import blocked_ema
 from candlewick.operators.windows import previous, series_window
-from candlewick.plans.common import POINT_COLUMNS, chart_points, daily_closes, prepare, stored_path
+from candlewick.plans.common import (
+    DAILY_CLOSE_SQL,
+    POINT_COLUMNS,
+    chart_points,
+    daily_closes,
+    prepare,
+    sql_closing_date,
+    sql_double,
+    sql_latest,
+    stored_path,
+)
 from candlewick.sinks import replace_table, write_csv
 from candlewick.sources.tables import read_table
 
@@ -157,3 +167,68 @@ __all__ = [
     "series_gaps",
     "tick_ema",
 ]
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+SERIES_GAPS_SQL = f"""
+SELECT asset_id, prev_date + 1 AS gap_start, date - 1 AS gap_end, CAST(date - prev_date - 1 AS INTEGER) AS missing_days
+FROM (SELECT asset_id, date, lag(date) OVER (PARTITION BY asset_id ORDER BY date) AS prev_date
+      FROM ({DAILY_CLOSE_SQL}) WHERE price IS NOT NULL)
+WHERE date - prev_date > 1
+"""
+
+LATE_POINT_REVISIONS_SQL = f"""
+SELECT asset_id, date, on_time_price, final_price FROM (
+  SELECT asset_id, date,
+         first(price ORDER BY ts_ms DESC, price DESC) FILTER (WHERE price IS NOT NULL AND on_time) AS on_time_price,
+         {sql_latest('price', 'ts_ms')} AS final_price
+  FROM (SELECT asset_id, ts_ms, {sql_closing_date('ts_ms')} AS date,
+               CASE WHEN NOT isnan(price) THEN price END AS price,
+               epoch_us(fetched_at) <= ts_ms * 1000 + 24 * 3600000000 AS on_time
+        FROM chart_points)
+  GROUP BY asset_id, date)
+WHERE on_time_price IS DISTINCT FROM final_price
+"""
+
+DAILY_TOP_MOVERS_SQL = f"""
+SELECT date, CAST(rank AS INTEGER) AS rank, asset_id, daily_return FROM (
+  SELECT d.date, d.asset_id, d.price / p.price - 1 AS daily_return,
+         row_number() OVER (PARTITION BY d.date ORDER BY d.price / p.price - 1 DESC, d.asset_id) AS rank
+  FROM ({DAILY_CLOSE_SQL}) d JOIN ({DAILY_CLOSE_SQL}) p ON p.asset_id = d.asset_id AND p.date = d.date - 1
+  WHERE d.price IS NOT NULL AND p.price IS NOT NULL AND p.price <> 0)
+WHERE rank <= 10
+"""
+
+DEDUPE_CHART_POINTS_SQL = """
+SELECT DISTINCT asset_id, ts_ms, CASE WHEN NOT isnan(price) THEN price END AS price,
+       CASE WHEN NOT isnan(market_cap) THEN market_cap END AS market_cap,
+       CASE WHEN NOT isnan(total_volume) THEN total_volume END AS total_volume, fetched_at
+FROM chart_points
+"""
+
+PRICES_CSV_EXPORT_SQL = DAILY_CLOSE_SQL
+
+DASHBOARD_CHART_WINDOW_SQL = f"""
+SELECT asset_id, date, price, market_cap, total_volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY date DESC) AS k FROM ({DAILY_CLOSE_SQL}))
+WHERE k <= 100
+"""
+
+_TICK_A = 2.0 / 21
+TICK_EMA_SQL = f"""
+WITH RECURSIVE p AS (
+  SELECT asset_id, ts_ms, price, row_number() OVER (PARTITION BY asset_id ORDER BY ts_ms, price) AS rn
+  FROM (SELECT DISTINCT asset_id, ts_ms, price FROM chart_points WHERE price IS NOT NULL AND NOT isnan(price))
+), r AS (
+  SELECT asset_id, rn, ts_ms, price, price AS ema FROM p WHERE rn = 1
+  UNION ALL
+  SELECT p.asset_id, p.rn, p.ts_ms, p.price, {sql_double(1.0 - _TICK_A)} * r.ema + {sql_double(_TICK_A)} * p.price
+  FROM r JOIN p ON p.asset_id = r.asset_id AND p.rn = r.rn + 1
+)
+SELECT asset_id, ts_ms, price, ema FROM r
+"""
+
+APPROX_VOLUME_DAYS_SQL = f"""
+SELECT asset_id, count(*) AS days FROM ({DAILY_CLOSE_SQL}) WHERE total_volume IS NOT NULL GROUP BY asset_id
+"""

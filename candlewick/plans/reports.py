@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.signals import report_log_entry, report_text, with_interpretations, with_signals, with_votes
 from candlewick.operators.windows import following, previous
 from candlewick.plans.common import stored_path
-from candlewick.plans.indicators import panel_frame, with_volume_average
+from candlewick.plans.indicators import RECURSIVE_SQL, panel_frame, with_volume_average
 from candlewick.session import resolve_as_of
 from candlewick.sinks import append_text
 from candlewick.sources.tables import read_table
@@ -91,3 +91,68 @@ def report_log_append(spark: SparkSession, root: str, as_of: str | None = None,
     path = stored_path(spark, root, "report_log")
     append_text(entries.coalesce(1), path)
     return spark.read.text(path)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_VOTES_SQL = """
+, scored AS (
+  SELECT *,
+    CASE WHEN price > sma_10 THEN 'BULLISH (above SMA-10)' ELSE 'BEARISH (below SMA-10)' END || '; ' ||
+    CASE WHEN price > sma_20 THEN 'BULLISH (above SMA-20)' ELSE 'BEARISH (below SMA-20)' END || '; ' ||
+    CASE WHEN price > sma_50 THEN 'BULLISH (above SMA-50)' ELSE 'BEARISH (below SMA-50)' END AS sma_signal,
+    CASE WHEN price > ema_20 THEN 'BULLISH (above EMA-20)' ELSE 'BEARISH (below EMA-20)' END || '; ' ||
+    CASE WHEN ema_12 > ema_26 THEN 'BULLISH (EMA-12 > EMA-26)' ELSE 'BEARISH (EMA-12 < EMA-26)' END AS ema_signal,
+    CASE WHEN rsi_14 > 70 THEN 'BEARISH (Overbought)' WHEN rsi_14 < 30 THEN 'BULLISH (Oversold)'
+         WHEN rsi_14 > 50 THEN 'BULLISH (Above midline)' ELSE 'BEARISH (Below midline)' END AS rsi_signal,
+    CASE WHEN macd_line > signal_line THEN 'BULLISH (MACD above signal)' ELSE 'BEARISH (MACD below signal)' END || '; ' ||
+    CASE WHEN histogram > 0 THEN 'BULLISH (Positive histogram)' ELSE 'BEARISH (Negative histogram)' END AS macd_signal,
+    CASE WHEN percent_b > 0.8 THEN 'BEARISH (Near upper band - overbought)'
+         WHEN percent_b < 0.2 THEN 'BULLISH (Near lower band - oversold)'
+         WHEN percent_b > 0.5 THEN 'BULLISH (Above middle band)' ELSE 'BEARISH (Below middle band)' END AS bollinger_signal,
+    CASE WHEN total_volume > volume_avg_7 THEN 'BULLISH (Above average volume)'
+         ELSE 'BEARISH (Below average volume)' END AS volume_signal
+  FROM panel_vol
+), voted AS (
+  SELECT *,
+    (CAST(contains(sma_signal, 'BULLISH') AS INTEGER) + CAST(contains(ema_signal, 'BULLISH') AS INTEGER)
+     + CAST(contains(rsi_signal, 'BULLISH') AS INTEGER) + CAST(contains(macd_signal, 'BULLISH') AS INTEGER)
+     + CAST(contains(bollinger_signal, 'BULLISH') AS INTEGER) + CAST(contains(volume_signal, 'BULLISH') AS INTEGER)) AS bullish,
+    (CAST(contains(sma_signal, 'BEARISH') AS INTEGER) + CAST(contains(ema_signal, 'BEARISH') AS INTEGER)
+     + CAST(contains(rsi_signal, 'BEARISH') AS INTEGER) + CAST(contains(macd_signal, 'BEARISH') AS INTEGER)
+     + CAST(contains(bollinger_signal, 'BEARISH') AS INTEGER) + CAST(contains(volume_signal, 'BEARISH') AS INTEGER)) AS bearish
+  FROM scored
+), history AS (
+  SELECT *, 100.0 * bullish / (bullish + bearish) AS bullish_pct,
+    CASE WHEN 100.0 * bullish / (bullish + bearish) >= 70 THEN 'STRONGLY BULLISH'
+         WHEN 100.0 * bullish / (bullish + bearish) >= 60 THEN 'BULLISH'
+         WHEN 100.0 * bullish / (bullish + bearish) >= 40 THEN 'NEUTRAL'
+         WHEN 100.0 * bullish / (bullish + bearish) >= 30 THEN 'BEARISH'
+         ELSE 'STRONGLY BEARISH' END AS sentiment
+  FROM voted
+)
+"""
+
+SIGNAL_HISTORY_SQL = RECURSIVE_SQL + _VOTES_SQL + (
+    "SELECT asset_id, date, bullish, bearish, bullish_pct, sentiment FROM history"
+)
+INDICATOR_ANALYSIS_SQL = RECURSIVE_SQL + _VOTES_SQL + """
+SELECT asset_id, date, price, sma_signal, ema_signal, rsi_signal, macd_signal, bollinger_signal, volume_signal
+FROM (SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY date DESC) AS k FROM history) WHERE k = 1
+"""
+SENTIMENT_CHANGES_SQL = RECURSIVE_SQL + _VOTES_SQL + """
+SELECT asset_id, date, previous_sentiment, sentiment FROM (
+  SELECT asset_id, date, sentiment, lag(sentiment) OVER (PARTITION BY asset_id ORDER BY date) AS previous_sentiment
+  FROM history)
+WHERE previous_sentiment IS NOT NULL AND previous_sentiment <> sentiment
+"""
+SIGNAL_BACKTEST_SQL = RECURSIVE_SQL + _VOTES_SQL + """
+, moves AS (
+  SELECT h.asset_id, h.sentiment, n.price / h.price - 1 AS next_return
+  FROM history h JOIN s n ON n.asset_id = h.asset_id AND n.rn = h.rn + 1
+  WHERE h.price <> 0
+)
+SELECT asset_id, sentiment, count(*) AS days, count(*) FILTER (WHERE next_return > 0) AS up_days,
+       avg(next_return) AS mean_next_return
+FROM moves GROUP BY asset_id, sentiment
+"""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import latest_value, week_ending_sunday
 from candlewick.operators.windows import strict_rolling_mean
-from candlewick.plans.common import prepare, stored_path
-from candlewick.plans.feeds import exchange_closes
+from candlewick.plans.common import prepare, sql_latest, stored_path
+from candlewick.plans.feeds import INGEST_DAILY_CLOSES_SQL, exchange_closes
 from candlewick.sinks import replace_table
 
 
@@ -37,3 +37,22 @@ def fifty_week_table(spark: SparkSession, root: str) -> DataFrame:
     weekly = weekly_close(exchange_closes(spark, root))
     out = weekly.select("ticker", F.col("week_end").alias("date"), strict_rolling_mean("close", 50, ["ticker"], "week_end").alias("sma50_close"))
     return replace_table(out, stored_path(spark, root, "fifty_week"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+WEEKLY_CLOSES_SQL = f"""
+WITH d AS (SELECT ticker, date, close, CAST(date + CAST(7 - isodow(date) AS INTEGER) AS DATE) AS week_end FROM ({INGEST_DAILY_CLOSES_SQL})),
+w AS (SELECT ticker, week_end, {sql_latest('close', 'date')} AS close FROM d GROUP BY ticker, week_end),
+spine AS (
+  SELECT ticker, CAST(unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY)) AS DATE) AS week_end
+  FROM d GROUP BY ticker)
+SELECT s.ticker, s.week_end, w.close FROM spine s LEFT JOIN w USING (ticker, week_end)
+"""
+
+FIFTY_WEEK_TABLE_SQL = f"""
+SELECT ticker, week_end AS date,
+       CASE WHEN count(close) OVER f = 50 THEN avg(close) OVER f END AS sma50_close
+FROM ({WEEKLY_CLOSES_SQL})
+WINDOW f AS (PARTITION BY ticker ORDER BY week_end ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+"""

@@ -16,8 +16,16 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import clean_double, closing_date, latest_value, sentiment_ordinal, utc_date
 from candlewick.operators.daily import MARKET_MEASURES
-from candlewick.plans.common import POINT_COLUMNS, namespace, prepare
-from candlewick.plans.feeds import GLOBAL_COLUMNS, SENTIMENT_COLUMNS, quarantine_rows, sentiment_readings
+from candlewick.plans.common import DAILY_CLOSE_SQL, POINT_COLUMNS, namespace, prepare
+from candlewick.plans.feeds import (
+    GLOBAL_COLUMNS,
+    INGEST_GLOBAL_METRICS_SQL,
+    INGEST_SENTIMENT_INDEX_SQL,
+    SENTIMENT_COLUMNS,
+    quarantine_rows,
+    sentiment_readings,
+)
+from candlewick.plans.prices import DEDUPE_CHART_POINTS_SQL
 from candlewick.sinks import upsert_partitions
 from candlewick.sources.payloads import parse_sentiment_payloads, parse_snapshots
 from candlewick.sources.tables import stored_exists, table_location
@@ -171,3 +179,17 @@ def stream_point_landing(spark: SparkSession, root: str, max_files_per_trigger:
     writer = clean.writeStream.format("parquet").option("path", out).partitionBy("point_date").outputMode("append")
     _run(writer, checkpoint)
     return spark.read.parquet(out).select(*POINT_COLUMNS)
+
+
+# --- reference SQL (DuckDB): once all input is processed, each stream equals its batch job -----
+
+STREAM_SNAPSHOTS_SQL = INGEST_GLOBAL_METRICS_SQL
+STREAM_DAILY_CLOSE_SQL = DAILY_CLOSE_SQL
+STREAM_SENTIMENT_READINGS_SQL = INGEST_SENTIMENT_INDEX_SQL
+STREAM_POINT_LANDING_SQL = DEDUPE_CHART_POINTS_SQL
+STREAM_DAILY_TRANSACTIONS_SQL = """
+SELECT chain, CAST(DATE '1970-01-01' + CAST(floor(epoch_us(timestamp) / 86400000000) AS INTEGER) AS DATE) AS date,
+       sum(transaction_count) AS total_transactions
+FROM (SELECT DISTINCT block_hash, chain, timestamp, transaction_count FROM blocks)
+GROUP BY 1, 2
+"""
