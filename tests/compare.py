@@ -20,7 +20,10 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = Path(root) / f"{t}.parquet"
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        if not path.exists():
+            continue
+        source = f"{path}/*.parquet" if path.is_dir() else str(path)
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}')")
     return con.sql(sql).df()
 
 
