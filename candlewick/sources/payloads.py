@@ -102,19 +102,26 @@ def _tag_pair(measure: str):
 def chart_points_long(chosen: DataFrame, arrays: tuple[str, ...] = CHART_ARRAYS) -> DataFrame:
     """Explode accepted chart payloads into ``(…, measure, ms, value)`` rows.
 
-    Only epoch milliseconds present in every one of ``arrays`` are kept, which is
-    an inner match of the arrays on the exact timestamp, evaluated within the row.
+    Only epoch milliseconds present in every one of ``arrays`` are kept: an inner
+    match of the arrays on the exact timestamp, evaluated within the row. When
+    all arrays carry the same timestamp sequence (the usual response) every
+    point matches and nothing is filtered; only misaligned payloads pay for the
+    set intersection.
     """
-    ms_sets = [F.array_distinct(F.transform(F.col("j")[a], lambda p: p[0].cast("bigint"))) for a in arrays]
-    common = ms_sets[0]
-    for other in ms_sets[1:]:
+    ms_arrays = [F.transform(F.col("j")[a], lambda p: p[0].cast("bigint")) for a in arrays]
+    aligned = F.lit(True)
+    for other in ms_arrays[1:]:
+        aligned = aligned & (ms_arrays[0] == other)
+    common = F.array_distinct(ms_arrays[0])
+    for other in ms_arrays[1:]:
         common = F.array_intersect(common, other)
-    tagged = [F.transform(F.col("j")[a], _tag_pair(a)) for a in arrays]
+    pairs = F.concat(*[F.transform(F.col("j")[a], _tag_pair(a)) for a in arrays])
+    matched = F.when(F.coalesce(aligned, F.lit(False)), pairs).otherwise(
+        F.filter(pairs, lambda x: F.coalesce(F.array_contains(common, x["ms"]), F.lit(False)))
+    )
     keep = [c for c in chosen.columns if c not in ("j", "body", "reason")]
-    return (
-        chosen.select(*keep, common.alias("_common"), F.explode(F.concat(*tagged)).alias("p"))
-        .where(F.array_contains("_common", F.col("p.ms")))
-        .select(*keep, "p.measure", "p.ms", "p.value")
+    return chosen.select(*keep, F.explode(matched).alias("p")).where(F.col("p.ms").isNotNull()).select(
+        *keep, "p.measure", "p.ms", "p.value"
     )
 
 
