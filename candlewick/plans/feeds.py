@@ -169,12 +169,11 @@ def price_history_upsert(spark: SparkSession, root: str) -> DataFrame:
     if stored_exists(spark, path):
         stored = spark.read.parquet(path)
         touched = stored.join(incoming.select("date").distinct(), "date", "left_semi")
-        merged = merge_history(touched, incoming)
-    else:
-        merged = merge_history(None, incoming)
-    merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, path, ["date"])
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS[:-1])
+        merged = merge_history(touched, incoming).checkpoint(eager=True)
+        replace_partitions(merged, path, ["date"])
+        return spark.read.parquet(path).select(*HISTORY_COLUMNS[:-1])
+    # first load: incoming is already one row per asset and date
+    return replace_table(incoming, path, ["date"]).select(*HISTORY_COLUMNS[:-1])
 
 
 # --- global-market snapshots -------------------------------------------------
