@@ -47,11 +47,20 @@ def read_feed_stream(spark: SparkSession, root: str, name: str, max_files_per_tr
     return reader.parquet(location)
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
+def _use_disk_state(spark: SparkSession) -> None:
+    """Keep deduplication and aggregation state in RocksDB: it spills to local disk and is
+    snapshotted to the checkpoint, so state larger than executor memory is fine."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+
+
 def _paths(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
     base = namespace(spark, root)
     return f"{base}/streams/{job}", f"{base}/_checkpoints/{job}"
@@ -94,6 +103,7 @@ def stream_daily_close(spark: SparkSession, root: str, max_files_per_trigger: in
     points revise their day.
     """
     prepare(spark)
+    _use_disk_state(spark)
     out, checkpoint = _paths(spark, root, "daily_close")
     points = read_feed_stream(spark, root, "chart_points", max_files_per_trigger)
     daily = points.groupBy("asset_id", closing_date("ts_ms").alias("date")).agg(
@@ -114,6 +124,7 @@ def stream_daily_transactions(spark: SparkSession, root: str, max_files_per_trig
     often it arrives; the aggregation's changed days are upserted per micro-batch.
     """
     prepare(spark)
+    _use_disk_state(spark)
     out, checkpoint = _paths(spark, root, "daily_transactions")
     blocks = read_feed_stream(spark, root, "blocks", max_files_per_trigger)
     totals = (
@@ -172,6 +183,7 @@ def stream_point_landing(spark: SparkSession, root: str, max_files_per_trigger:
     make the landing exactly-once across stops and restarts.
     """
     prepare(spark)
+    _use_disk_state(spark)
     out, checkpoint = _paths(spark, root, "point_landing")
     points = read_feed_stream(spark, root, "chart_points", max_files_per_trigger).select(*POINT_COLUMNS)
     clean = points.withColumns({m: clean_double(m) for m in MARKET_MEASURES}).dropDuplicates(list(POINT_COLUMNS))
