@@ -33,7 +33,7 @@ PANEL_DAYS = 180
 
 def series(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     """Each asset's closed days before ``as_of`` with a price (the whole history)."""
-    return price_series(daily_closes(spark, root), as_of)
+    return price_series(daily_closes(spark, root, before=as_of), as_of)
 
 
 def indicators(series_df: DataFrame, frames: bool = True, recursive: bool = True) -> DataFrame:
