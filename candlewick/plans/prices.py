@@ -54,7 +54,7 @@ def dedupe_chart_points(spark: SparkSession, root: str) -> DataFrame:
     pts = read_table(spark, root, "chart_points", POINT_COLUMNS)
     clean = pts.withColumns({m: clean_double(m) for m in MARKET_MEASURES}).dropDuplicates(list(POINT_COLUMNS))
     clean = clean.withColumn("point_date", F.date_add(closing_date("ts_ms"), 1))
-    out = replace_table(clean, stored_path(spark, root, "chart_points_clean"), ["point_date"])
+    out = replace_table(clean, stored_path(spark, root, "chart_points_clean"), ["point_date"], rebalance=True)
     return out.select(*POINT_COLUMNS)
 
 

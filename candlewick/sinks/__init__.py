@@ -45,25 +45,30 @@ def _read_back(df: DataFrame, path: str) -> DataFrame:
 MIN_PARTITION_WRITERS = 64
 
 
-def by_partition(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Cluster rows by the partition columns so each output partition is written by one task.
-
-    At least ``MIN_PARTITION_WRITERS`` tasks share the partitions, so a table with
-    thousands of small partitions (one per day) is not written by a handful of
-    tasks one file after another.
+def by_partition(df: DataFrame, cols: Sequence[str], rebalance: bool = False) -> DataFrame:
+    """Lay rows out for a partitioned write.
+
+    Bounded partitions (a daily table holds one row per asset and day) are
+    clustered so each is written by one task, with at least
+    ``MIN_PARTITION_WRITERS`` tasks so thousands of small partitions are not
+    written by a handful of tasks one file after another. Unbounded ones (a day
+    of raw points) use the ``rebalance`` hint: adaptive execution splits a
+    partition that is too large over several tasks and merges small ones.
     """
+    if rebalance:
+        return df.hint("rebalance", *cols)
     spark = df.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), MIN_PARTITION_WRITERS)
     return df.repartition(n, *cols)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, rebalance: bool = False) -> DataFrame:
     """Replace the whole table (static overwrite: partitions absent from ``df`` disappear).
 
     Returns ``df``: the stored rows are exactly its rows, and recomputing a
     deterministic plan is cheaper than listing a table of many partitions.
     """
-    out = by_partition(df, partition_by) if partition_by else df
+    out = by_partition(df, partition_by, rebalance) if partition_by else df
     _writer(out, partition_by).mode("overwrite").option("partitionOverwriteMode", "static").save(path)
     return df
 

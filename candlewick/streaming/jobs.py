@@ -26,7 +26,7 @@ from candlewick.plans.feeds import (
     sentiment_readings,
 )
 from candlewick.plans.prices import DEDUPE_CHART_POINTS_SQL
-from candlewick.sinks import upsert_partitions
+from candlewick.sinks import by_partition, upsert_partitions
 from candlewick.sources.payloads import parse_sentiment_payloads, parse_snapshots
 from candlewick.sources.tables import stored_exists, table_location
 
@@ -188,6 +188,8 @@ def stream_point_landing(spark: SparkSession, root: str, max_files_per_trigger:
     points = read_feed_stream(spark, root, "chart_points", max_files_per_trigger).select(*POINT_COLUMNS)
     clean = points.withColumns({m: clean_double(m) for m in MARKET_MEASURES}).dropDuplicates(list(POINT_COLUMNS))
     clean = clean.withColumn("point_date", F.date_add(closing_date("ts_ms"), 1))
+    # one writer task per day within a micro-batch, instead of every state task writing every day
+    clean = by_partition(clean, ["point_date"])
     writer = clean.writeStream.format("parquet").option("path", out).partitionBy("point_date").outputMode("append")
     _run(writer, checkpoint)
     return spark.read.parquet(out).select(*POINT_COLUMNS)

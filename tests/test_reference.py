@@ -7,22 +7,13 @@ import pytest
 from candlewick.plans.catalog import REFERENCE_SQL
 from tests.compare import assert_matches
 
-# the heaviest jobs also run on the odd copy (nulls, repeats, duplicate keys)
-ODD_CHECKS = (
-    "daily_close_from_points", "ema_table", "indicator_panel", "signal_history", "ingest_market_chart",
-    "price_history_upsert", "ingest_sentiment_index", "ingest_global_metrics", "payload_quarantine",
-    "ingest_macro_series", "weekly_closes", "fifty_week_table", "daily_transactions", "block_reorgs",
-    "daily_market_table", "ingest_asset_metric", "ingest_daily_closes", "stream_daily_close",
-)
-
-
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_small(spark, sf0001, fresh_warehouse, name):
     job, sql, keys = REFERENCE_SQL[name]
     assert_matches(job(spark, sf0001), sf0001, sql, keys)
 
 
-@pytest.mark.parametrize("name", ODD_CHECKS)
-def test_matches_reference_odd(spark, odd, fresh_warehouse, name):
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference_odd_rows(spark, odd, fresh_warehouse, name):
     job, sql, keys = REFERENCE_SQL[name]
     assert_matches(job(spark, odd), odd, sql, keys)
