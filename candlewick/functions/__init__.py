@@ -6,6 +6,7 @@ from candlewick.functions.scalars import (
     closing_date,
     epoch_seconds_date,
     finite_number,
+    flatten_struct,
     fmt_fixed,
     fmt_money,
     fmt_whole,

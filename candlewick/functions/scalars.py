@@ -128,3 +128,28 @@ def fmt_fixed(x: Column | str, decimals: int) -> Column:
     v = _col(x)
     pattern = "0." + "0" * decimals if decimals else "0"
     return F.coalesce(F.call_function("format_number", v, F.lit(pattern)), F.lit("nan"))
+
+
+def flatten_struct(schema_field_type, prefix: str, sep: str = "_") -> dict[str, Column]:
+    """Leaf columns of a nested struct column, keyed and aliased by their path joined with ``sep``.
+
+    ``flatten_struct(df.schema["j"].dataType, "j")`` gives ``j_data_quote_USD_x``
+    style names for every leaf, walking nested structs (arrays stay whole).
+    """
+    from pyspark.sql.types import StructType
+
+    cols: dict[str, Column] = {}
+
+    def walk(dtype, path: list[str]) -> None:
+        for field in dtype.fields:
+            here = path + [field.name]
+            if isinstance(field.dataType, StructType):
+                walk(field.dataType, here)
+            else:
+                c = F.col(prefix)
+                for part in here:
+                    c = c[part]
+                cols[sep.join(here)] = c.alias(sep.join(here))
+
+    walk(schema_field_type, [])
+    return cols

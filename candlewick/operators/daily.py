@@ -55,3 +55,25 @@ def latest_by(
     """
     packed = F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*columns).alias("_row")))
     return df.groupBy(*keys).agg(packed.alias("_best")).select(*keys, "_best._row.*")
+
+
+def within(df: DataFrame, start: str | None = None, end: str | None = None, column: str = "date") -> DataFrame:
+    """Rows whose ``column`` lies between ``start`` and ``end`` (both inclusive; either may be open)."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(column) >= F.lit(start).cast("date"))
+    if end is not None:
+        cond = cond & (F.col(column) <= F.lit(end).cast("date"))
+    return df.where(cond)
+
+
+def lookback(df: DataFrame, as_of: str, days: int, column: str = "date") -> DataFrame:
+    """The ``days`` closed days before ``as_of``: ``as_of - days`` to ``as_of - 1``."""
+    end = F.lit(as_of).cast("date")
+    return df.where(F.col(column).between(F.date_sub(end, days), F.date_sub(end, 1)))
+
+
+def sort_by_date(df: DataFrame, keys: Sequence[str] = ("asset_id",), descending: bool = False) -> DataFrame:
+    """Order output rows by key and date; meant for the output edge (exports, displays) only."""
+    order = F.col("date").desc() if descending else F.col("date").asc()
+    return df.orderBy(*keys, order)

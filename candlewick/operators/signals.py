@@ -193,3 +193,19 @@ def report_log_entry(title: Column, run_time: Column) -> Column:
         F.lit(RULE),
         F.lit(RULE),
     )
+
+
+def analysis_record() -> Column:
+    """The analysis of one row as an ordered array of ``(name, interpretation, signal)``.
+
+    Needs the columns added by :func:`with_signals`, :func:`with_votes` and
+    :func:`with_interpretations`; order follows the report.
+    """
+    return F.array(*[
+        F.struct(
+            F.lit(title).alias("name"),
+            F.col(signal_col.replace("_signal", "_values")).alias("interpretation"),
+            F.col(signal_col).alias("signal"),
+        )
+        for signal_col, title in FAMILIES
+    ])

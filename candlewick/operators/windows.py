@@ -67,3 +67,12 @@ def previous(value: str, keys: Sequence[str], order: str = "date", offset: int =
 
 def following(value: str, keys: Sequence[str], order: str = "date", offset: int = 1) -> Column:
     return F.lead(value, offset).over(series_window(keys, order))
+
+
+def gain_loss(df: DataFrame, value: str = "price", keys: Sequence[str] = ("asset_id",), order: str = "date") -> DataFrame:
+    """Change from the previous row split into non-negative ``gain`` and ``loss``; both 0 on a series' first row."""
+    change = F.col(value) - F.lag(value).over(series_window(keys, order))
+    return df.withColumns({
+        "gain": F.when(change > 0, change).otherwise(F.lit(0.0)),
+        "loss": F.when(change < 0, -change).otherwise(F.lit(0.0)),
+    })

@@ -20,6 +20,7 @@ REFERENCE_SQL = {
     "fifty_week_table": (weekly.fifty_week_table, weekly.FIFTY_WEEK_TABLE_SQL, ["ticker", "date"]),
     "trailing_volume_mean": (indicators.trailing_volume_mean, indicators.TRAILING_VOLUME_SQL, ["asset_id", "date"]),
     "indicator_panel": (indicators.indicator_panel, indicators.INDICATOR_PANEL_SQL, ["asset_id", "date"]),
+    "stored_indicator_panel": (indicators.stored_indicator_panel, indicators.INDICATOR_PANEL_SQL, ["asset_id", "date"]),
     "ingest_market_chart": (feeds.ingest_market_chart, feeds.INGEST_MARKET_CHART_SQL, ["asset_id", "date"]),
     "ingest_stablecoin": (feeds.ingest_stablecoin, feeds.INGEST_STABLECOIN_SQL, ["asset_id", "date"]),
     "ingest_global_metrics": (feeds.ingest_global_metrics, feeds.INGEST_GLOBAL_METRICS_SQL, ["snapshot_id"]),

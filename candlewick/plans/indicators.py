@@ -257,3 +257,39 @@ SELECT date, count(*) AS assets,
        100.0 * count(*) FILTER (WHERE price > sma_50) / count(*) AS pct_above_sma_50
 FROM panel GROUP BY date
 """
+
+
+def panel_from_stored(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The panel rebuilt from the separately stored indicator tables by key joins.
+
+    Reads the daily-close, moving-average, EMA, RSI, MACD and Bollinger tables
+    written by their jobs (same ``as_of``), keeps the report window and rows
+    with an SMA-10. All joins are on ``(asset_id, date)``, so every side is
+    shuffled once on the same key and the date bounds reach each scan.
+    """
+    as_of = resolve_as_of(spark, as_of)
+    end = F.lit(as_of).cast("date")
+    window = F.col("date").between(F.date_sub(end, PANEL_DAYS), F.date_sub(end, 1))
+
+    def stored(name: str, cols) -> DataFrame:
+        return spark.read.parquet(stored_path(spark, root, name)).select("asset_id", "date", *cols).where(window)
+
+    keys = ["asset_id", "date"]
+    base = stored("daily_close", ["price", "market_cap", "total_volume"]).where(F.col("price").isNotNull())
+    out = base.join(stored("moving_averages", SMA_COLUMNS), keys, "left")
+    out = out.join(stored("ema", PANEL_EMA_COLUMNS), keys, "left")
+    out = out.join(stored("rsi", ["rsi_14"]), keys, "left")
+    out = out.join(stored("macd", MACD_COLUMNS), keys, "left")
+    out = out.join(stored("bollinger", BAND_COLUMNS), keys, "left")
+    return out.where(F.col("sma_10").isNotNull()).select(*PANEL_COLUMNS)
+
+
+def stored_indicator_panel(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Write the daily-close and five indicator tables, then join them into the panel."""
+    from candlewick.plans.prices import daily_close_from_points
+
+    as_of = resolve_as_of(spark, as_of)
+    daily_close_from_points(spark, root)
+    for job in (moving_averages_table, ema_table, rsi_table, macd_table, bollinger_table):
+        job(spark, root, as_of=as_of)
+    return panel_from_stored(spark, root, as_of)

@@ -22,7 +22,7 @@ from candlewick.plans.common import (
     stored_path,
 )
 from candlewick.sinks import replace_table, write_csv
-from candlewick.sources.tables import read_table
+from candlewick.sources.tables import read_csv, read_table
 
 DAILY_COLUMNS = ("asset_id", "date", *MARKET_MEASURES)
 DAILY_SCHEMA = T.StructType([
@@ -130,10 +130,7 @@ def prices_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported price CSV with its header and the declared column types."""
-    return (
-        spark.read.option("header", "true").option("dateFormat", "yyyy-MM-dd").option("nullValue", "")
-        .option("mode", "FAILFAST").schema(DAILY_SCHEMA).csv(path)
-    )
+    return read_csv(spark, path, DAILY_SCHEMA)
 
 
 def dashboard_chart_window(spark: SparkSession, root: str, n: int = 100) -> DataFrame:

@@ -156,3 +156,11 @@ SELECT asset_id, sentiment, count(*) AS days, count(*) FILTER (WHERE next_return
        avg(next_return) AS mean_next_return
 FROM moves GROUP BY asset_id, sentiment
 """
+
+
+def analysis_records(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Each asset's latest analysis as one record: date, price, the six families in report order, summary."""
+    from candlewick.operators.signals import analysis_record
+
+    rows = with_interpretations(latest_rows(scored_panel(spark, root, resolve_as_of(spark, as_of))))
+    return rows.select("asset_id", "date", "price", analysis_record().alias("indicators"), "summary")

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions import clean_double, iso_instant, utc_date
+from pyspark.sql import types as T
+
+from candlewick.functions import clean_double, flatten_struct, iso_instant, utc_date
 
 CORRUPT = "_corrupt_record"
 UNPARSEABLE = "unparseable"
@@ -130,12 +132,9 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     j = parse_json("body", SNAPSHOT_BODY_SCHEMA)
     df = snapshots.withColumn("j", j).withColumn("status_ts", iso_instant(F.col("j.status.timestamp")))
     df = df.withColumn("reason", _reason(is_json("body", F.col("j")), F.col("status_ts").isNotNull()))
-    measures = []
-    for path, name in zip(SNAPSHOT_MEASURES, SNAPSHOT_COLUMNS):
-        c = F.col("j")
-        for part in path:
-            c = c[part]
-        measures.append(clean_double(c).alias(name))
+    data_only = T.StructType([df.schema["j"].dataType["data"]])
+    leaves = flatten_struct(data_only, "j")
+    measures = [clean_double(leaves[name]).alias(name) for name in SNAPSHOT_COLUMNS]
     return df.select("*", utc_date("status_ts").alias("date"), *measures).drop("j")
 
 

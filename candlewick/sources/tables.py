@@ -32,3 +32,11 @@ def stored_exists(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return True
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read an exported CSV folder with its header row and a declared schema (no inference)."""
+    return (
+        spark.read.option("header", "true").option("dateFormat", "yyyy-MM-dd").option("nullValue", "")
+        .option("mode", "FAILFAST").schema(schema).csv(path)
+    )

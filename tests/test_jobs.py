@@ -92,3 +92,24 @@ def test_empty_panel_keeps_schema(spark, sf0001):
     empty = reports.indicator_analysis(spark, sf0001, as_of="2019-01-01")
     assert empty.count() == 0
     assert empty.columns == reports.indicator_analysis(spark, sf0001).columns
+
+
+def test_panel_from_stored_tables_equals_one_pass(spark, sf0001, fresh_warehouse):
+    prices.daily_close_from_points(spark, sf0001)
+    for job in (indicators.moving_averages_table, indicators.ema_table, indicators.rsi_table,
+                indicators.macd_table, indicators.bollinger_table):
+        job(spark, sf0001)
+    joined = indicators.panel_from_stored(spark, sf0001)
+    one_pass = indicators.indicator_panel(spark, sf0001)
+    a = joined.orderBy("asset_id", "date").toPandas()
+    b = one_pass.orderBy("asset_id", "date").toPandas()
+    assert len(a) == len(b) > 0
+    pd.testing.assert_frame_equal(a, b, rtol=1e-12)
+
+
+def test_analysis_records_follow_report_order(spark, sf0001):
+    rec = reports.analysis_records(spark, sf0001).first()
+    names = [x["name"] for x in rec["indicators"]]
+    assert names == ["Moving Averages", "Exponential Moving Averages", "RSI", "MACD", "Bollinger Bands", "Volume"]
+    assert all(x["signal"].startswith(("BULLISH", "BEARISH")) for x in rec["indicators"])
+    assert rec["summary"].startswith("Technical analysis shows ")

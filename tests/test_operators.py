@@ -159,3 +159,27 @@ def test_blocked_ema_matches_sequential(spark):
         y = x if y is None else (1 - a) * y + a * x
         want.append(y)
     assert len(got) == len(want) and all(close(g, w, 1e-12) for g, w in zip(got, want))
+
+
+def test_gain_loss_first_row_zero(spark):
+    from candlewick.operators.windows import gain_loss
+
+    out = gain_loss(series(spark, [10, 11, 10])).orderBy("date").collect()
+    assert [(r["gain"], r["loss"]) for r in out] == [(0.0, 0.0), (1.0, 0.0), (0.0, 1.0)]
+
+
+def test_range_filters(spark):
+    from candlewick.operators.daily import lookback, within
+
+    s = series(spark, list(range(10)))
+    assert within(s, "2024-01-03", "2024-01-05").count() == 3
+    assert lookback(s, "2024-01-06", 3).count() == 3
+
+
+def test_flatten_struct_names_leaves(spark):
+    from candlewick.functions import flatten_struct
+
+    df = spark.createDataFrame([((1.0, (2.0,)),)], "j struct<a: double, q: struct<usd: double>>")
+    leaves = flatten_struct(df.schema["j"].dataType, "j")
+    assert sorted(leaves) == ["a", "q_usd"]
+    assert df.select(*leaves.values()).first().asDict() == {"a": 1.0, "q_usd": 2.0}
