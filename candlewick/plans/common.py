@@ -72,7 +72,7 @@ def reuse_daily_close(root: str, stored: DataFrame):
 
 # --- reference SQL (DuckDB) over the landed tables registered as views --------
 
-# Run date the reference queries assume; equal to the jobs' default.
+# Run date the check queries assume; equal to the jobs' default.
 SQL_AS_OF = "DATE '2025-01-01'"
 
 

@@ -167,6 +167,8 @@ def price_history_upsert(spark: SparkSession, root: str) -> DataFrame:
     path = stored_path(spark, root, "price_history")
     incoming = payload_history_rows(chart_payloads(spark, root))
     if stored_exists(spark, path):
+        # the incoming rows feed both the partition filter and the merge
+        incoming = incoming.checkpoint(eager=True)
         stored = spark.read.parquet(path)
         touched = stored.join(incoming.select("date").distinct(), "date", "left_semi")
         merged = merge_history(touched, incoming).checkpoint(eager=True)
