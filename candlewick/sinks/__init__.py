@@ -129,8 +129,6 @@ def upsert_partitions(
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
         stored = None
-    # the updates feed both the partition filter and the merge: compute them once
-    updates = updates.persist()
     cols = updates.columns
     touched = None
     if stored is not None:
@@ -148,4 +146,3 @@ def upsert_partitions(
     merged.write.format("parquet").partitionBy(partition_col).mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).save(path)
-    updates.unpersist()
