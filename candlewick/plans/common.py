@@ -104,3 +104,50 @@ FROM (SELECT asset_id, ts_ms, {sql_closing_date('ts_ms')} AS date,
       FROM chart_points)
 GROUP BY asset_id, date
 """
+
+
+# Descriptions written with every stored table's schema (Parquet keeps them as column comments).
+COLUMN_DESCRIPTIONS = {
+    "asset_id": "Asset identifier",
+    "date": "Calendar day of the row (closing day for market data, UTC)",
+    "price": "Closing price, USD",
+    "market_cap": "Closing market capitalisation, USD",
+    "total_volume": "Traded volume over the day, USD",
+    "sma_10": "Mean close of the row and up to 9 rows before it",
+    "sma_20": "Mean close of the row and up to 19 rows before it",
+    "sma_50": "Mean close of the row and up to 49 rows before it",
+    "ema_9": "Exponential average of the close, span 9, seeded at the first row",
+    "ema_12": "Exponential average of the close, span 12, seeded at the first row",
+    "ema_20": "Exponential average of the close, span 20, seeded at the first row",
+    "ema_26": "Exponential average of the close, span 26, seeded at the first row",
+    "ema_50": "Exponential average of the close, span 50, seeded at the first row",
+    "ema_200": "Exponential average of the close, span 200, seeded at the first row",
+    "macd_line": "EMA-12 minus EMA-26",
+    "signal_line": "Span-9 exponential average of the MACD line",
+    "histogram": "MACD line minus signal line",
+    "rsi_14": "Relative strength index from span-14 averages of gains and losses",
+    "middle_band": "20-row mean close; null until 20 rows",
+    "upper_band": "Middle band plus two sample deviations",
+    "lower_band": "Middle band minus two sample deviations",
+    "bb_width": "Upper minus lower band",
+    "percent_b": "Position of the close between the bands; null for zero width",
+    "others_dominance": "Share of assets other than the two largest, percent",
+    "total_three_divided_btc": "Market cap outside the two largest assets divided by the largest asset's cap",
+    "total_transactions": "Transactions in distinct blocks of the day",
+    "sma50_close": "Mean weekly close over 50 complete weeks",
+    "mvrv": "Market value to realised value ratio",
+    "value": "Observation value",
+    "value_classification": "Sentiment label as delivered",
+    "numeric_sentiment": "Sentiment label as an ordinal from 1 (extreme fear) to 5 (extreme greed)",
+    "close": "Closing price",
+    "ticker": "Exchange ticker",
+    "series_id": "Macro series identifier",
+    "chain": "Ledger chain name",
+}
+
+
+def store(df: DataFrame, spark: SparkSession, root: str, table: str, partition_by=None, rebalance: bool = False) -> DataFrame:
+    """Replace a stored table of ``root``'s namespace, writing the column descriptions with its schema."""
+    from candlewick.sinks import replace_table, with_descriptions
+
+    return replace_table(with_descriptions(df, COLUMN_DESCRIPTIONS), stored_path(spark, root, table), partition_by, rebalance)

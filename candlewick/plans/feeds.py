@@ -22,7 +22,7 @@ from candlewick.functions import (
     utc_date,
 )
 from candlewick.operators.daily import latest_by
-from candlewick.plans.common import prepare, sql_closing_date, sql_latest, stored_path
+from candlewick.plans.common import prepare, sql_closing_date, sql_latest, store, stored_path
 from candlewick.sinks import append_table, replace_partitions, replace_table, with_descriptions
 from candlewick.sources.payloads import (
     CHART_ARRAYS,
@@ -98,7 +98,7 @@ def ingest_market_chart(spark: SparkSession, root: str) -> DataFrame:
         stored_path(spark, root, "quarantine/market_chart"),
     )
     daily = newest_payload_daily(parsed)
-    return replace_table(daily, stored_path(spark, root, "market_chart_daily"), ["date"]).select(
+    return store(daily, spark, root, "market_chart_daily", ["date"]).select(
         "asset_id", "date", "price", "market_cap", "total_volume"
     )
 
@@ -120,7 +120,7 @@ def ingest_stablecoin(spark: SparkSession, root: str) -> DataFrame:
         stored_path(spark, root, "quarantine/stablecoin"),
     )
     daily = newest_payload_daily(parsed, STABLECOIN_ARRAYS)
-    return replace_table(daily, stored_path(spark, root, "stablecoin_daily"), ["date"]).select(
+    return store(daily, spark, root, "stablecoin_daily", ["date"]).select(
         "asset_id", "date", "market_cap", "total_volume"
     )
 
@@ -248,8 +248,8 @@ def ingest_sentiment_index(spark: SparkSession, root: str) -> DataFrame:
         F.lit("invalid_reading").alias("reason"), "body",
     )
     bad_payloads = quarantine_rows(parsed.where(F.col("reason").isNotNull()), "sentiment", "payload_id")
-    replace_table(bad_payloads.unionByName(bad_readings), stored_path(spark, root, "quarantine/sentiment"))
-    return replace_table(latest_readings(readings), stored_path(spark, root, "sentiment_index"))
+    store(bad_payloads.unionByName(bad_readings), spark, root, "quarantine/sentiment")
+    return store(latest_readings(readings), spark, root, "sentiment_index")
 
 
 def latest_sentiment_readings(spark: SparkSession, root: str, n: int = 365) -> DataFrame:
@@ -280,7 +280,7 @@ def ingest_asset_metric(spark: SparkSession, root: str) -> DataFrame:
     )
     good = rows.where(F.col("mvrv").isNotNull() & F.col("date").isNotNull())
     best = latest_by(good, ["asset", "date"], ["fetched_at", "mvrv"], ["mvrv"])
-    return replace_table(best, stored_path(spark, root, "asset_metric"), ["date"]).select(
+    return store(best, spark, root, "asset_metric", ["date"]).select(
         "asset", "date", "mvrv"
     )
 
@@ -306,7 +306,7 @@ def ingest_macro_series(spark: SparkSession, root: str) -> DataFrame:
     """Current-vintage monthly macro observations; '.' and other non-numbers become null."""
     prepare(spark)
     out = current_vintage(macro_rows(spark, root))
-    return replace_table(out, stored_path(spark, root, "macro_series"), ["date"]).select(
+    return store(out, spark, root, "macro_series", ["date"]).select(
         "series_id", "date", "value"
     )
 
@@ -326,7 +326,7 @@ def ingest_daily_closes(spark: SparkSession, root: str) -> DataFrame:
     """Daily closing price per exchange ticker, dated by the exchange's own calendar day."""
     prepare(spark)
     out = exchange_closes(spark, root)
-    return replace_table(out, stored_path(spark, root, "daily_closes"), ["date"]).select(
+    return store(out, spark, root, "daily_closes", ["date"]).select(
         "ticker", "date", "close"
     )
 
@@ -340,7 +340,7 @@ def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     snap = quarantine_rows(global_metric_rows(spark, root).where(F.col("reason").isNotNull()), "snapshot", "snapshot_id")
     senti = quarantine_rows(sentiment_frame(spark, root).where(F.col("reason").isNotNull()), "sentiment", "payload_id")
     rejected = chart.unionByName(snap).unionByName(senti)
-    stored = replace_table(rejected, stored_path(spark, root, "quarantine/payloads"))
+    stored = store(rejected, spark, root, "quarantine/payloads")
     return stored.select("feed", "record_id", "reason")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.daily import latest_by, price_series
 from candlewick.operators.smoothing import EMA_SPANS, ema_family, extend_ema
 from candlewick.operators.windows import bollinger, previous, sma, trailing_mean
-from candlewick.plans.common import DAILY_CLOSE_SQL, SQL_AS_OF, daily_closes, sql_double, stored_path
+from candlewick.plans.common import DAILY_CLOSE_SQL, SQL_AS_OF, daily_closes, sql_double, store, stored_path
 from candlewick.session import resolve_as_of
 from candlewick.sinks import append_table, replace_table
 
@@ -50,7 +50,7 @@ def moving_averages_table(spark: SparkSession, root: str, as_of: str | None = No
     """10, 20 and 50-row simple moving averages of each asset's close; short frames at the start."""
     as_of = resolve_as_of(spark, as_of)
     out = sma(series(spark, root, as_of), keys=KEYS).select("asset_id", "date", "price", *SMA_COLUMNS)
-    return replace_table(out, stored_path(spark, root, "moving_averages"))
+    return store(out, spark, root, "moving_averages")
 
 
 def ema_frame(spark: SparkSession, root: str, as_of: str) -> DataFrame:
@@ -61,7 +61,7 @@ def ema_frame(spark: SparkSession, root: str, as_of: str) -> DataFrame:
 def ema_table(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Exponential averages (spans 9, 12, 20, 26, 50, 200) of each asset's close, seeded at its first day."""
     as_of = resolve_as_of(spark, as_of)
-    return replace_table(ema_frame(spark, root, as_of), stored_path(spark, root, "ema"))
+    return store(ema_frame(spark, root, as_of), spark, root, "ema")
 
 
 def macd_table(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def macd_table(spark: SparkSession, root: str, as_of: str | None = None) -> Data
     as_of = resolve_as_of(spark, as_of)
     s = series(spark, root, as_of).select("asset_id", "date", "price")
     out = ema_family(s, keys=KEYS, spans=(12, 26), macd=True, rsi=False).select("asset_id", "date", *MACD_COLUMNS)
-    return replace_table(out, stored_path(spark, root, "macd"))
+    return store(out, spark, root, "macd")
 
 
 def rsi_table(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -77,14 +77,14 @@ def rsi_table(spark: SparkSession, root: str, as_of: str | None = None) -> DataF
     as_of = resolve_as_of(spark, as_of)
     s = series(spark, root, as_of).select("asset_id", "date", "price")
     out = ema_family(s, keys=KEYS, spans=(), macd=False, rsi=True).select("asset_id", "date", "rsi_14")
-    return replace_table(out, stored_path(spark, root, "rsi"))
+    return store(out, spark, root, "rsi")
 
 
 def bollinger_table(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """20-day Bollinger bands, absolute band width and %B per asset and day."""
     as_of = resolve_as_of(spark, as_of)
     out = bollinger(series(spark, root, as_of), keys=KEYS).select("asset_id", "date", "price", *BAND_COLUMNS)
-    return replace_table(out, stored_path(spark, root, "bollinger"))
+    return store(out, spark, root, "bollinger")
 
 
 def panel_frame(spark: SparkSession, root: str, as_of: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions import utc_date
-from candlewick.plans.common import prepare, stored_path
+from candlewick.plans.common import prepare, store, stored_path
 from candlewick.sinks import append_table, replace_table
 from candlewick.sources.tables import read_table, stored_exists
 
@@ -42,7 +42,7 @@ def daily_transactions(spark: SparkSession, root: str, as_of: str | None = None)
     blocks = read_table(spark, root, "blocks", ["block_hash", "chain", "timestamp", "timestamp_month", "transaction_count"])
     recent = blocks.where(F.col("timestamp_month") >= month_floor(as_of))
     out = daily_transaction_totals(recent).select("chain", F.date_format("date", "yyyy-MM-dd").alias("date"), "total_transactions")
-    return replace_table(out, stored_path(spark, root, "daily_transactions"))
+    return store(out, spark, root, "daily_transactions")
 
 
 def block_reorgs(spark: SparkSession, root: str) -> DataFrame:

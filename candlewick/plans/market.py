@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import latest_value
 from candlewick.operators.daily import latest_by
-from candlewick.plans.common import DAILY_CLOSE_SQL, daily_closes, prepare, sql_latest, stored_path
+from candlewick.plans.common import DAILY_CLOSE_SQL, daily_closes, prepare, sql_latest, store
 from candlewick.plans.feeds import (
     GLOBAL_COLUMNS,
     GLOBAL_ROWS_SQL,
@@ -19,7 +19,6 @@ from candlewick.plans.feeds import (
     sentiment_frame,
     sentiment_readings,
 )
-from candlewick.sinks import replace_table
 from candlewick.sources.payloads import SNAPSHOT_COLUMNS
 
 LEADER, RUNNER_UP = 1, 2  # asset ids of the two largest assets (BTC, ETH)
@@ -37,7 +36,7 @@ def others_dominance(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     rows = parsed_snapshots(spark, root).select("snapshot_id", "date", "data_eth_dominance", "data_btc_dominance")
     out = rows.withColumn("others_dominance", 100 - (F.col("data_eth_dominance") + F.col("data_btc_dominance")))
-    return replace_table(out, stored_path(spark, root, "others_dominance"))
+    return store(out, spark, root, "others_dominance")
 
 
 def leader_caps(daily: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def altcoin_cap_ratio(spark: SparkSession, root: str) -> DataFrame:
         (F.col("data_quote_USD_total_market_cap") - (F.col("cap1") + F.col("cap2"))) / F.col("cap1"),
     )
     out = joined.select("snapshot_id", "date", ratio.alias("total_three_divided_btc"))
-    return replace_table(out, stored_path(spark, root, "altcoin_cap_ratio"))
+    return store(out, spark, root, "altcoin_cap_ratio")
 
 
 def global_daily(rows: DataFrame) -> DataFrame:

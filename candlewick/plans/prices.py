@@ -19,9 +19,10 @@ from candlewick.plans.common import (
     sql_closing_date,
     sql_double,
     sql_latest,
+    store,
     stored_path,
 )
-from candlewick.sinks import replace_table, write_csv
+from candlewick.sinks import write_csv
 from candlewick.sources.tables import read_csv, read_table
 
 DAILY_COLUMNS = ("asset_id", "date", *MARKET_MEASURES)
@@ -41,7 +42,7 @@ def daily_close_from_points(spark: SparkSession, root: str) -> DataFrame:
     :func:`candlewick.operators.daily.daily_close` for the closing rule.
     """
     daily = daily_closes(spark, root)
-    return replace_table(daily, stored_path(spark, root, "daily_close"), ["date"]).select(*DAILY_COLUMNS)
+    return store(daily, spark, root, "daily_close", ["date"]).select(*DAILY_COLUMNS)
 
 
 def dedupe_chart_points(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +55,7 @@ def dedupe_chart_points(spark: SparkSession, root: str) -> DataFrame:
     pts = read_table(spark, root, "chart_points", POINT_COLUMNS)
     clean = pts.withColumns({m: clean_double(m) for m in MARKET_MEASURES}).dropDuplicates(list(POINT_COLUMNS))
     clean = clean.withColumn("point_date", F.date_add(closing_date("ts_ms"), 1))
-    out = replace_table(clean, stored_path(spark, root, "chart_points_clean"), ["point_date"], rebalance=True)
+    out = store(clean, spark, root, "chart_points_clean", ["point_date"], rebalance=True)
     return out.select(*POINT_COLUMNS)
 
 

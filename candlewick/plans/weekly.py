@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import latest_value, week_ending_sunday
 from candlewick.operators.windows import strict_rolling_mean
-from candlewick.plans.common import prepare, sql_latest, stored_path
+from candlewick.plans.common import prepare, sql_latest, store
 from candlewick.plans.feeds import INGEST_DAILY_CLOSES_SQL, exchange_closes
-from candlewick.sinks import replace_table
 
 
 def weekly_close(daily: DataFrame, key: str = "ticker", value: str = "close") -> DataFrame:
@@ -36,7 +35,7 @@ def fifty_week_table(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     weekly = weekly_close(exchange_closes(spark, root))
     out = weekly.select("ticker", F.col("week_end").alias("date"), strict_rolling_mean("close", 50, ["ticker"], "week_end").alias("sma50_close"))
-    return replace_table(out, stored_path(spark, root, "fifty_week"))
+    return store(out, spark, root, "fifty_week")
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

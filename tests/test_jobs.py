@@ -113,3 +113,12 @@ def test_analysis_records_follow_report_order(spark, sf0001):
     assert names == ["Moving Averages", "Exponential Moving Averages", "RSI", "MACD", "Bollinger Bands", "Volume"]
     assert all(x["signal"].startswith(("BULLISH", "BEARISH")) for x in rec["indicators"])
     assert rec["summary"].startswith("Technical analysis shows ")
+
+
+def test_stored_tables_carry_column_descriptions(spark, sf0001, fresh_warehouse):
+    from candlewick.plans.common import stored_path
+
+    indicators.ema_table(spark, sf0001)
+    schema = spark.read.parquet(stored_path(spark, sf0001, "ema")).schema
+    assert schema["ema_200"].metadata["comment"].startswith("Exponential average of the close, span 200")
+    assert schema["asset_id"].metadata["comment"] == "Asset identifier"
