@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.llm.chat_format import format_chats
 from candlewick.llm.decontamination import find_contamination
 from candlewick.llm.jaccard_join import ngram_components
 from candlewick.llm.language_id import fit_languages, predict_languages
 from candlewick.llm.personal_data import personal_spans, span_list
 from candlewick.llm.piece_encoding import encode_pieces
 from candlewick.llm.quality_rules import judge_quality
+from candlewick.llm.repeated_passages import find_repeated_passages
 from candlewick.llm.url_filters import judge_urls
 from candlewick.sources.tables import read_table
 
@@ -71,3 +73,14 @@ def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), with_ids=False)
     return found.select("row.doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, nearly word for word."""
+    found = find_repeated_passages(read_table(spark, root, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "other": "other_doc_id"})
+
+
+def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Logged conversations in ChatML, without those that a longer one begins with."""
+    return format_chats(read_table(spark, root, "conversations"))
