@@ -265,25 +265,35 @@ class PieceEncoder:
         except KeyError:
             return ",".join(ids), b"".join(self.piece_of[i].encode() if i in self.piece_of else bytes([self.byte_of[int(i)]]) for i in ids).decode(errors="replace")
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
-        """For each text its ids, joined by commas, and the text decoded from them."""
+    def encode_words(self, texts: list[str]) -> Iterator[list[tuple[str, str]]]:
+        """For each text its words: their ids, joined by commas, and the text decoded from them."""
         parts = [self.units.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         known = self.known
         self.learn(list(set().union(*parts).difference(known)))
         for units in parts:
-            words = [known[u] for u in units]
+            yield [known[u] for u in units]
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
+        """For each text its ids, joined by commas, and the text decoded from them."""
+        for words in self.encode_words(texts):
             yield ",".join([ids for ids, _ in words]), "".join([text for _, text in words])[1:]
 
+    def encode_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and how many each text has."""
+        joined = [",".join([ids for ids, _ in words]) for words in self.encode_words(texts)]
+        counts = np.array([ids.count(",") + 1 if ids else 0 for ids in joined], dtype=np.int64)
+        return np.fromstring(",".join(filter(None, joined)), dtype=np.int32, sep=",") if counts.any() else np.zeros(0, np.int32), counts
+
 
 @lru_cache(maxsize=2)
-def _encoder(model: bytes) -> PieceEncoder:
+def worker_encoder(model: bytes) -> PieceEncoder:
     """Encoders stay in their worker from task to task."""
     return PieceEncoder(model)
 
 
 def _encode_column(model: bytes, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder = worker_encoder(model)
         for batch in batches:
             texts = batch.column(1).fill_null("").to_pylist()
             lots = (texts[k : k + LOT] for k in range(0, len(texts), LOT))

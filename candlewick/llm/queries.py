@@ -15,10 +15,16 @@ from candlewick.llm.personal_data import personal_spans, span_list
 from candlewick.llm.piece_encoding import encode_pieces
 from candlewick.llm.quality_rules import judge_quality
 from candlewick.llm.repeated_passages import find_repeated_passages
+from candlewick.llm.token_packing import pack_tokens
 from candlewick.llm.url_filters import judge_urls
 from candlewick.sources.tables import read_table
 
 
+def _piece_model() -> str:
+    """The model ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether to keep it."""
     judged = judge_quality(read_table(spark, root, "documents").select("doc_id", "text"))
@@ -66,12 +72,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Digests of each document's token ids and of the text that they decode to.
-
-    The model ``piece_bpe_32k.model`` lies in the folder that TOKENIZER_DIR names.
-    """
+    """Digests of each document's token ids and of the text that they decode to."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    found = encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), with_ids=False)
+    found = encode_pieces(docs, _piece_model(), with_ids=False)
     return found.select("row.doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
@@ -84,3 +87,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Logged conversations in ChatML, without those that a longer one begins with."""
     return format_chats(read_table(spark, root, "conversations"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as token ids in rows of 2,048."""
+    return pack_tokens(read_table(spark, root, "documents").select("doc_id", "text"), _piece_model())
