@@ -15,7 +15,10 @@ blocks of the product can hold such counts, and only those are computed:
    the product within parts, only documents outside the family's largest component
    still have to meet the other parts.
 
-No link is lost, and no pair of documents is ever a row of a table.
+No pair of documents is ever a row of a table. From a similarity of 90 % on, no link
+is lost. Below, pieces are so small that documents with a common passage would meet;
+there some of a set's least hashes join the keys, and a link of two large sets is lost
+with a chance of less than one in a million.
 """
 
 from __future__ import annotations
@@ -30,9 +33,14 @@ from pyspark.sql import functions as F
 from candlewick.llm.common import connected_components, ready, saved
 from candlewick.llm.text_arrays import mix, shingle_sets, slices
 
-PART_ROWS = 4096
+PART_ROWS = 2048
 PART_GRAMS = 2_000_000
 COLUMNS = 2048
+FEW = 8
+EXACT_PERCENT = 90
+MINIMA = 16
+ONE_MINIMUM = 60
+TWO_MINIMA = 200
 _SALT = np.uint64(0xA0761D6478BD642F)
 
 
@@ -74,8 +82,20 @@ def size_classes(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
     return classes
 
 
-def _file_keys(grams: np.ndarray, classes: list[tuple[int, int, int, int]]) -> np.ndarray:
-    """Hashes of the pieces under which one set is filed."""
+def _minima(grams: np.ndarray) -> np.ndarray:
+    """Least hash in each of 16 ranges; two sets have the same one as often as they are similar."""
+    hashes = np.sort(mix(grams ^ ~_SALT))
+    return hashes[np.searchsorted(hashes, np.arange(MINIMA, dtype=np.uint64) << np.uint64(60)) % len(hashes)]
+
+
+def _file_keys(grams: np.ndarray, classes: list[tuple[int, int, int, int]], small_pieces: bool) -> np.ndarray:
+    """Hashes of the pieces under which one set is filed.
+
+    ``small_pieces`` says that a piece has too few n-grams to tell texts apart that share
+    a passage. Then each piece of a larger set goes with one or two of the set's minima.
+    Linked sets agree on dozens of pieces, so some of them agree on the minima too.
+    """
+    minima = _minima(grams) if small_pieces and len(grams) >= ONE_MINIMUM else None
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams ^ _SALT))])
     keys = []
     for low, top, pieces, spare in classes:
@@ -83,6 +103,11 @@ def _file_keys(grams: np.ndarray, classes: list[tuple[int, int, int, int]]) -> n
             piece = ((grams >> np.uint64(32)) * np.uint64(pieces)) >> np.uint64(32)
             cuts = np.searchsorted(piece, np.arange(pieces + 1, dtype=np.uint64))
             key = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(pieces, dtype=np.uint64) * _SALT + np.uint64(low))
+            if minima is not None and low >= ONE_MINIMUM:
+                k = np.arange(pieces)
+                key = mix(key + minima[k % MINIMA])
+                if low >= TWO_MINIMA:
+                    key = mix(key + minima[(k + k // MINIMA + 1) % MINIMA])
             strong = np.diff(cuts) > (1 if low >= 40 else 0)
             keys.append(key[strong] if pieces - strong.sum() <= spare else key)
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
@@ -120,7 +145,7 @@ def _filed(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 if (largest := int(np.diff(bounds).max())) > (classes[-1][1] if classes else 0):
                     classes = size_classes(percent, 2 * largest)
                 for i in range(len(bounds) - 1):
-                    own = _file_keys(grams[bounds[i] : bounds[i + 1]], classes)
+                    own = _file_keys(grams[bounds[i] : bounds[i + 1]], classes, percent < EXACT_PERCENT)
                     keys.append(own)
                     owners.append(np.full(len(own), ids[texts.first + i], dtype=np.int64))
             key, owner, begins, first = _first_of_run(np.concatenate(keys), np.concatenate(owners))
@@ -145,16 +170,29 @@ def overlap_links(sets: list[np.ndarray], movers: np.ndarray, percent: int) -> t
     """Linked pairs between ``movers`` (row numbers) and all rows.
 
     Overlap counts add up over blocks of columns; pairs below the bound that
-    their sizes set are dropped. A column with one entry adds to no pair.
+    their sizes set are dropped.
     """
     sizes = np.array([len(s) for s in sets])
     row = np.repeat(np.arange(len(sets)), sizes)
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count[column] > 1
-    row, column = row[shared], (np.cumsum(count > 1) - 1)[column[shared]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
+    place = np.full(len(sets), -1)
+    place[movers] = np.arange(len(movers))
     overlap = np.zeros((len(movers), len(sets)), dtype=np.float32)
+
+    # Columns with few entries: add up their pairs. Each shift pairs an entry with a later one of its column.
+    few = count[column] <= FEW
+    r, c = row[few], column[few]
+    for shift in range(FEW):
+        a, b = r[: len(r) - shift], r[shift:]
+        same = c[: len(c) - shift] == c[shift:]
+        for one, two in ((a[same], b[same]), (b[same], a[same]))[: 1 + (shift > 0)]:
+            moves = place[one] >= 0
+            np.add.at(overlap.reshape(-1), place[one[moves]] * len(sets) + two[moves], 1)
+
+    # The others: multiply dense blocks of columns.
+    row, column = row[~few], (np.cumsum(count > FEW) - 1)[column[~few]]
     for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
         a, b = np.searchsorted(column, (low, low + COLUMNS))
         block = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - low)), dtype=np.float32)
