@@ -13,7 +13,6 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -27,11 +26,11 @@ from candlewick.llm.common import ready
 SPACE = "▁"
 LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 NEVER = 1 << 60
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 400_000
 KNOWN_PAIRS = 100_000
 PAIR_SLOTS = 1 << 21
 LONG_WORD = 500
-LOT = 1000
+LOT = 500
 
 
 class _Known(dict):
@@ -295,20 +294,22 @@ def _encode_column(model: bytes, with_ids: bool) -> Callable[[Iterator[pa.Record
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(model)
         for batch in batches:
-            texts = batch.column(1).fill_null("").to_pylist()
-            lots = (texts[k : k + LOT] for k in range(0, len(texts), LOT))
-            joined, counts, digests, decoded = [], [], [], []
-            for ids, text in chain.from_iterable(map(encoder.encode, lots)):
-                counts.append(ids.count(",") + 1 if ids else 0)
-                digests.append(hashlib.sha256(ids.encode()).hexdigest())
-                decoded.append(hashlib.sha256(text.encode()).hexdigest())
-                if with_ids and ids:
-                    joined.append(ids)
-            values = np.fromstring(",".join(joined), dtype=np.int32, sep=",") if joined else np.zeros(0, np.int32)
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32) if with_ids else np.zeros(len(texts) + 1, np.int32)
-            arrays = [pa.ListArray.from_arrays(offsets, values), pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
-            skip = 0 if with_ids else 1
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays[skip:]], ["row", *["ids", "n_tokens", "ids_sha256", "decoded_sha256"][skip:]])
+            for low in range(0, len(batch), LOT):
+                part = batch.slice(low, LOT)
+                joined, counts, digests, decoded = [], [], [], []
+                for ids, text in encoder.encode(part.column(1).fill_null("").to_pylist()):
+                    counts.append(ids.count(",") + 1 if ids else 0)
+                    digests.append(hashlib.sha256(ids.encode()).hexdigest())
+                    decoded.append(hashlib.sha256(text.encode()).hexdigest())
+                    if with_ids and ids:
+                        joined.append(ids)
+                arrays = [pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
+                names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+                if with_ids:
+                    values = np.fromstring(",".join(joined), dtype=np.int32, sep=",") if joined else np.zeros(0, np.int32)
+                    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                    arrays, names = [pa.ListArray.from_arrays(offsets, values), *arrays], ["ids", *names]
+                yield pa.RecordBatch.from_arrays([part.column(0), *arrays], ["row", *names])
 
     return run
 
