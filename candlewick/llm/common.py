@@ -6,7 +6,7 @@ import tempfile
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -55,18 +55,23 @@ def stored(frame: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest vertex reachable from each vertex: ``(vertex, component)``.
 
-    ``edges`` has two columns of comparable vertices. In each round every vertex
-    joins its smallest neighbour and the edges are redrawn between what is left,
-    so the graph shrinks until no edge remains. Hubs are safe: minima are taken
-    before rows are shuffled, and no vertex' neighbours are gathered in one row.
+    ``edges`` has two columns of comparable vertices. In each round every vertex joins
+    whichever of itself and its neighbours a fresh hash puts first, and the edges are
+    redrawn between what is left. A fixed share of the vertices goes in each round, even
+    along a path, so the rounds grow with the logarithm of the graph. Hubs are safe:
+    minima are taken before rows are shuffled, and neighbours are never gathered in one row.
     """
     edges = saved(edges.toDF("a", "b").where("a <> b").distinct())
     rounds: list[DataFrame] = []
     while not edges.isEmpty():
+
+        def ranked(column: str, seed: int = len(rounds)) -> Column:
+            return F.struct(F.xxhash64(column, F.lit(seed)).alias("rank"), F.col(column).alias("vertex"))
+
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = saved(both.groupBy(F.col("a").alias("vertex")).agg(F.min("b").alias("b")).select("vertex", F.least("vertex", "b").alias("component")))
-        rounds.append(least)
-        left, right = least.toDF("a", "to_a"), least.toDF("b", "to_b")
+        first = both.groupBy("a").agg(F.min(ranked("b")).alias("other")).select(F.col("a").alias("vertex"), F.least(ranked("a"), "other")["vertex"].alias("component"))
+        rounds.append(saved(first))
+        left, right = rounds[-1].toDF("a", "to_a"), rounds[-1].toDF("b", "to_b")
         edges = saved(edges.join(left, "a").join(right, "b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).where("a <> b").distinct())
     if not rounds:
         return edges.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
@@ -74,4 +79,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while rounds:
         onward = result.toDF("component", "final")
         result = rounds.pop().join(onward, "component", "left").select("vertex", F.coalesce("final", "component").alias("component"))
-    return result
+    least = result.groupBy("component").agg(F.min("vertex").alias("least"))
+    return result.join(least, "component").select("vertex", F.col("least").alias("component"))

@@ -119,6 +119,7 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> n
         good = float((counts @ chance + 80) / (counts.sum() + 100))
         for k, weight in enumerate((counts * chance, counts * (1 - chance))):
             bad_rate[k] = (weight @ bad_votes + 100 * start[k]) / (weight @ (bad_votes + good_votes) + 100)
+        bad_rate[0] = np.minimum(bad_rate[0], start[0])
         if np.abs(chance - before).max() < 1e-9:
             break
     return chance
