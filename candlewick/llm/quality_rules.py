@@ -125,7 +125,7 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> n
     return chance
 
 
-def judge_quality(docs: DataFrame, least: float = 0.8, text_column: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, least: float = 0.5, text_column: str = "text") -> DataFrame:
     """Measures, probability of being good, and verdict for each document.
 
     Returns ``(row, measures, base_failed, probability, kept)``; ``row`` holds all columns
@@ -152,6 +152,6 @@ def judge_quality(docs: DataFrame, least: float = 0.8, text_column: str = "text"
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= least))
 
 
-def keep_good(docs: DataFrame, least: float = 0.8, text_column: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, least: float = 0.5, text_column: str = "text") -> DataFrame:
     """The documents that ``judge_quality`` keeps, with their own columns."""
     return judge_quality(docs, least, text_column).where("kept").select("row.*")
