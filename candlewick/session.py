@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from datetime import UTC, datetime
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -22,9 +24,7 @@ RECOMMENDED_CONF = {
 AS_OF_CONF = "candlewick.as_of"
 WAREHOUSE_CONF = "candlewick.warehouse"
 
-# Run date used when neither the caller nor the session names one: the first
-# day after the bundled feeds' observation range (2020-01-01 to 2024-12-31).
-DEFAULT_AS_OF = "2025-01-01"
+AS_OF_VARIABLE = "CANDLEWICK_AS_OF"
 
 
 def local_session(app: str = "candlewick", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -53,10 +53,11 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def resolve_as_of(spark: SparkSession, as_of: str | None) -> str:
-    """The run date: the argument, else the session's ``candlewick.as_of``, else the default."""
+    """The run date: the argument, else ``candlewick.as_of``, else CANDLEWICK_AS_OF, else the current UTC day."""
     if as_of:
         return str(as_of)
-    return spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
+    named = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE)
+    return named or datetime.now(UTC).date().isoformat()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

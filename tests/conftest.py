@@ -28,6 +28,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     session.conf.set("candlewick.warehouse", scratch + "/warehouse")
+    session.conf.set("candlewick.as_of", "2025-01-01")
     yield session
     session.stop()
 
