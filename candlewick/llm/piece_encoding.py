@@ -26,7 +26,8 @@ from candlewick.llm.common import ready
 SPACE = "▁"
 LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 NEVER = 1 << 60
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
+WORDS_AT_ONCE = 50_000
 KNOWN_PAIRS = 100_000
 PAIR_SLOTS = 1 << 21
 LONG_WORD = 500
@@ -214,7 +215,7 @@ class PieceEncoder:
     def learn(self, units: list[str]) -> None:
         """Encode new words together: the prefix tables of all of them grow in step."""
         units = [u for u in units if len(u) <= LONG_WORD and u[1:2] != " "]
-        if len(units) > KNOWN_WORDS // 2:
+        if len(units) > WORDS_AT_ONCE:
             self.learn(units[: len(units) // 2])
             units = units[len(units) // 2 :]
         if not units:
@@ -310,6 +311,7 @@ def _encode_column(model: bytes, with_ids: bool) -> Callable[[Iterator[pa.Record
                     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                     arrays, names = [pa.ListArray.from_arrays(offsets, values), *arrays], ["ids", *names]
                 yield pa.RecordBatch.from_arrays([part.column(0), *arrays], ["row", *names])
+        encoder.known.clear()  # the worker may stay idle while others need the memory
 
     return run
 

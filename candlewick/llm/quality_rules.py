@@ -143,7 +143,7 @@ def judge_quality(docs: DataFrame, least: float = 0.5, text_column: str = "text"
         return frame.withColumn("votes", F.concat_ws(",", *(v.cast("string") for v in rule_votes(F.col("measures")).values())))
 
     found = voted(F.lit(0)).groupBy("votes").count().collect()
-    patterns = np.array([[int(v) for v in r["votes"].split(",")] for r in found]).reshape(len(found), -1)
+    patterns = np.array([[int(v) for v in r["votes"].split(",")] for r in found])
     chance = posteriors(patterns, np.array([r["count"] for r in found], dtype=float)) if found else []
     table = {r["votes"]: float(p) for r, p in zip(found, chance, strict=True)}
     lookup = F.create_map(*(F.lit(x) for pair in table.items() for x in pair)) if table else F.lit(None).cast("map<string,double>")

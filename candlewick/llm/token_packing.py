@@ -101,6 +101,7 @@ def _packed(model: bytes, size: int, end_id: int) -> Callable[[Iterator[pa.Recor
             columns = [pa.array([r.tobytes() for r in m], pa.binary()) for m in (matrix, places)]
             columns += [pa.array(bounds, pa.list_(pa.int32())), pa.array(segments, kind), pa.array([b[-1] for b in bounds], pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, ["input_ids", "position_ids", "cu_seqlens", "segments", "n_tokens"])
+        encoder.known.clear()
 
     return run
 
