@@ -80,4 +80,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         onward = result.toDF("component", "final")
         result = rounds.pop().join(onward, "component", "left").select("vertex", F.coalesce("final", "component").alias("component"))
     least = result.groupBy("component").agg(F.min("vertex").alias("least"))
-    return result.join(least, "component").select("vertex", F.col("least").alias("component"))
+    return saved(result.join(least, "component").select("vertex", F.col("least").alias("component")))
