@@ -66,7 +66,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
 
         def ranked(column: str, seed: int = len(rounds)) -> Column:
-            return F.struct(F.xxhash64(column, F.lit(seed)).alias("rank"), F.col(column).alias("vertex"))
+            # A text seed is a parameter of the generated code, so all rounds share compiled classes
+            return F.struct(F.xxhash64(column, F.lit(str(seed))).alias("rank"), F.col(column).alias("vertex"))
 
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         first = both.groupBy("a").agg(F.min(ranked("b")).alias("other")).select(F.col("a").alias("vertex"), F.least(ranked("a"), "other")["vertex"].alias("component"))
@@ -78,6 +79,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     result = rounds.pop()
     while rounds:
         onward = result.toDF("component", "final")
-        result = rounds.pop().join(onward, "component", "left").select("vertex", F.coalesce("final", "component").alias("component"))
+        result = saved(rounds.pop().join(onward, "component", "left").select("vertex", F.coalesce("final", "component").alias("component")))
     least = result.groupBy("component").agg(F.min("vertex").alias("least"))
     return saved(result.join(least, "component").select("vertex", F.col("least").alias("component")))
