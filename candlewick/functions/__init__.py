@@ -12,7 +12,6 @@ from candlewick.functions.scalars import (
     fmt_whole,
     iso_instant,
     latest_value,
-    lenient_number,
     month_start,
     sentiment_ordinal,
     strict_integer,
@@ -32,7 +31,6 @@ __all__ = [
     "fmt_whole",
     "iso_instant",
     "latest_value",
-    "lenient_number",
     "month_start",
     "sentiment_ordinal",
     "strict_integer",

@@ -63,15 +63,14 @@ def clean_double(c: Column | str) -> Column:
     return F.when(~F.isnan(v), v)
 
 
-def lenient_number(text: Column | str) -> Column:
-    """Text to double; anything that is not a number (such as '.') becomes null."""
-    return clean_double(_col(text).try_cast("double"))
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def finite_number(text: Column | str) -> Column:
-    """Text to double when it reads as a finite number; '', 'NaN', 'n/a' and infinities give null."""
-    v = _col(text).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    """Text to double when it is a finite decimal number; '', '.', 'NaN', '1.5d' and '0x1p3' give null."""
+    t = _col(text)
+    v = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    return F.when(F.abs(v) != F.lit(float("inf")), v)
 
 
 def strict_integer(text: Column | str, type_name: str = "bigint") -> Column:

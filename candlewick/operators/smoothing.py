@@ -134,7 +134,7 @@ def _continue_kernel(keys: Sequence[str], order: str, value: str, spans: Sequenc
         import pandas as pd
 
         if new.empty:
-            return pd.DataFrame({c: [] for c in names})
+            return pd.DataFrame(columns=names, dtype="object")
         new = new.sort_values(order, kind="mergesort").reset_index(drop=True)
         xs = new[value].astype("float64").tolist()
         have_state = not state.empty
@@ -220,7 +220,7 @@ def _seeded_block_kernel(order_cols, value, alpha, names):
         import pandas as pd
 
         if points.empty:
-            return pd.DataFrame({c: [] for c in names})
+            return pd.DataFrame(columns=names, dtype="object")
         points = points.drop_duplicates().sort_values(list(order_cols), kind="mergesort").reset_index(drop=True)
         y = float(seed["seed"].iloc[0])
         first = bool(seed["first"].iloc[0])

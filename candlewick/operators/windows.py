@@ -18,9 +18,19 @@ def series_window(keys: Sequence[str], order: str = "date"):
 
 def sma(df: DataFrame, spans: Sequence[int] = (10, 20, 50), keys: Sequence[str] = ("asset_id",),
         order: str = "date", value: str = "price", prefix: str = "sma_") -> DataFrame:
-    """Mean of the row and up to n-1 rows before it; short frames at the start, never null."""
+    """Mean of the row and up to n-1 rows before it; short frames at the start, never null.
+
+    The mean of equal values is that value: a rounded sum must not put a flat price above
+    its own average.
+    """
     w = series_window(keys, order)
-    return df.withColumns({f"{prefix}{n}": F.avg(value).over(w.rowsBetween(1 - n, 0)) for n in spans})
+
+    def mean(n: int) -> Column:
+        frame = w.rowsBetween(1 - n, 0)
+        least = F.min(value).over(frame)
+        return F.when(least == F.max(value).over(frame), least).otherwise(F.avg(value).over(frame))
+
+    return df.withColumns({f"{prefix}{n}": mean(n) for n in spans})
 
 
 def strict_rolling_mean(value: Column | str, n: int, keys: Sequence[str], order: str = "date") -> Column:

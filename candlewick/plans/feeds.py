@@ -16,7 +16,6 @@ from candlewick.functions import (
     epoch_seconds_date,
     finite_number,
     latest_value,
-    lenient_number,
     sentiment_ordinal,
     strict_integer,
     utc_date,
@@ -28,6 +27,7 @@ from candlewick.sources.payloads import (
     CHART_ARRAYS,
     SNAPSHOT_COLUMNS,
     SNAPSHOT_MEASURES,
+    UNPARSEABLE,
     chart_points_long,
     parse_chart_payloads,
     parse_sentiment_payloads,
@@ -212,7 +212,8 @@ def ingest_global_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_readings(parsed: DataFrame) -> DataFrame:
     """One row per reading of every parseable body, with a ``valid`` flag."""
-    readings = parsed.where(F.col("j").isNotNull() & F.col("j.data").isNotNull()).select(
+    parseable = F.col("reason").isNull() | (F.col("reason") != UNPARSEABLE)
+    readings = parsed.where(parseable & F.col("j.data").isNotNull()).select(
         "payload_id", "index_name", "fetched_at", "body", F.explode("j.data").alias("r")
     )
     value = strict_integer("r.value", "int")
@@ -291,7 +292,7 @@ OPEN_VINTAGE = "9999-12-31"
 def macro_rows(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table(spark, root, "macro_observations", ["series_id", "date", "value", "realtime_start", "realtime_end"])
     return rows.select(
-        "series_id", F.to_date("date").alias("date"), lenient_number("value").alias("value"),
+        "series_id", F.to_date("date").alias("date"), finite_number("value").alias("value"),
         F.to_date("realtime_start").alias("realtime_start"), "realtime_end",
     )
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators.daily import latest_by, price_series
+from candlewick.operators.daily import latest_by, lookback, price_series
 from candlewick.operators.smoothing import EMA_SPANS, ema_family, extend_ema
 from candlewick.operators.windows import bollinger, previous, sma, trailing_mean
-from candlewick.plans.common import DAILY_CLOSE_SQL, SQL_AS_OF, daily_closes, sql_double, store, stored_path
-from candlewick.session import resolve_as_of
+from candlewick.plans.common import DAILY_CLOSE_SQL, SQL_AS_OF, daily_closes, reuse_daily_close, sql_double, store, stored_path
+from candlewick.session import checkpoint_dir, months_before, resolve_as_of
 from candlewick.sinks import append_table, replace_table
+from candlewick.sources.tables import stored_exists
 
 KEYS = ("asset_id",)
 SMA_COLUMNS = ("sma_10", "sma_20", "sma_50")
@@ -107,8 +108,9 @@ def with_volume_average(panel: DataFrame) -> DataFrame:
 
 def trailing_volume_mean(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Seven-row average volume within the report window, the basis of the volume signal."""
-    panel = panel_frame(spark, root, resolve_as_of(spark, as_of)).select("asset_id", "date", "total_volume")
-    return with_volume_average(panel)
+    as_of = resolve_as_of(spark, as_of)
+    days = lookback(series(spark, root, as_of), as_of, PANEL_DAYS)
+    return with_volume_average(days.select("asset_id", "date", "total_volume"))
 
 
 def ema_crossovers(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -124,32 +126,29 @@ def ema_crossovers(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 
 def ema_incremental_update(
-    spark: SparkSession,
-    root: str,
-    old_as_of: str = "2024-10-01",
-    new_as_of: str | None = None,
+    spark: SparkSession, root: str, old_as_of: str | None = None, new_as_of: str | None = None
 ) -> DataFrame:
-    """Extend the stored EMA table with days closed since ``old_as_of``.
+    """Extend the stored EMA table with days closed since ``old_as_of`` (default: three months earlier).
 
-    Builds the stored table as of ``old_as_of`` when the namespace holds none,
-    reads each asset's last stored row as its state, runs the recursion over the
-    new rows only and appends them. Returns the new rows.
+    Only a namespace without the table gets it built, as of ``old_as_of``. After that, each
+    asset's last stored row is its state, and the recursion runs over later days only.
+    Returns the stored rows from ``old_as_of`` on, so a rerun returns the same rows.
     """
     new_as_of = resolve_as_of(spark, new_as_of)
+    old_as_of = old_as_of or months_before(new_as_of, 3)
     path = stored_path(spark, root, "ema_incremental")
-    stored = replace_table(ema_frame(spark, root, old_as_of), path)
-    return extend_stored_ema(spark, root, stored, path, old_as_of, new_as_of)
-
-
-def extend_stored_ema(spark: SparkSession, root: str, stored: DataFrame, path: str, old_as_of: str, new_as_of: str) -> DataFrame:
-    state = latest_by(stored, KEYS, ["date"], list(EMA_COLUMNS))
-    new_rows = series(spark, root, new_as_of).where(F.col("date") >= F.lit(old_as_of).cast("date"))
-    new_rows = new_rows.select("asset_id", "date", "price")
-    extended = extend_ema(new_rows, state, keys=KEYS).select("asset_id", "date", "price", *EMA_COLUMNS)
-    # materialise before appending: the new rows depend on the table being appended to
-    extended = extended.checkpoint(eager=True)
-    append_table(extended, path)
-    return extended
+    if not stored_exists(spark, path):
+        replace_table(ema_frame(spark, root, old_as_of), path)
+    stored = spark.read.parquet(path)
+    state = latest_by(stored, KEYS, ["date"], ["date", *EMA_COLUMNS]).withColumnRenamed("date", "_last")
+    later = series(spark, root, new_as_of).where(F.col("date") >= F.lit(old_as_of).cast("date")).select("asset_id", "date", "price")
+    later = later.join(state.select(*KEYS, "_last"), list(KEYS), "left")
+    later = later.where(F.col("_last").isNull() | (F.col("date") > F.col("_last"))).drop("_last")
+    extended = extend_ema(later, state.drop("_last"), keys=KEYS).select("asset_id", "date", "price", *EMA_COLUMNS)
+    # saved before the append, because the new rows are computed from the table that grows
+    checkpoint_dir(spark)
+    table = append_table(extended.checkpoint(), path)
+    return table.where((F.col("date") >= F.lit(old_as_of).cast("date")) & (F.col("date") < F.lit(new_as_of).cast("date")))
 
 
 def market_breadth(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -179,6 +178,11 @@ def _ema_step(prev: str, span: int, x: str) -> str:
     return f"({sql_double(1.0 - a)} * {prev} + {sql_double(a)} * {x})"
 
 
+def _sql_mean(n: int) -> str:
+    frame = f"OVER (PARTITION BY s.asset_id ORDER BY s.rn ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN min(s.price) {frame} = max(s.price) {frame} THEN s.price ELSE avg(s.price) {frame} END"
+
+
 _RSI_A = 2.0 / 15
 _SIG_A = 2.0 / 10
 
@@ -200,9 +204,9 @@ r AS (
 ),
 ind AS (
   SELECT s.asset_id, s.date, s.rn, s.price, s.market_cap, s.total_volume,
-         avg(s.price) OVER (PARTITION BY s.asset_id ORDER BY s.rn ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS sma_10,
-         avg(s.price) OVER (PARTITION BY s.asset_id ORDER BY s.rn ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma_20,
-         avg(s.price) OVER (PARTITION BY s.asset_id ORDER BY s.rn ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS sma_50,
+         {_sql_mean(10)} AS sma_10,
+         {_sql_mean(20)} AS sma_20,
+         {_sql_mean(50)} AS sma_50,
          CASE WHEN count(s.price) OVER w20 = 20 THEN avg(s.price) OVER w20 END AS middle_band,
          CASE WHEN count(s.price) OVER w20 = 20 THEN stddev_samp(s.price) OVER w20 END AS sd,
          r.e9 AS ema_9, r.e12 AS ema_12, r.e20 AS ema_20, r.e26 AS ema_26, r.e50 AS ema_50, r.e200 AS ema_200,
@@ -289,7 +293,7 @@ def stored_indicator_panel(spark: SparkSession, root: str, as_of: str | None = N
     from candlewick.plans.prices import daily_close_from_points
 
     as_of = resolve_as_of(spark, as_of)
-    daily_close_from_points(spark, root)
-    for job in (moving_averages_table, ema_table, rsi_table, macd_table, bollinger_table):
-        job(spark, root, as_of=as_of)
+    with reuse_daily_close(root, daily_close_from_points(spark, root)):
+        for job in (moving_averages_table, ema_table, rsi_table, macd_table, bollinger_table):
+            job(spark, root, as_of=as_of)
     return panel_from_stored(spark, root, as_of)

@@ -25,11 +25,11 @@ def labelled_features(series_df: DataFrame) -> DataFrame:
     p = F.col("price")
     feats = full.select(
         "asset_id", "date", "price",
-        (p / F.col("sma_10") - 1).alias("gap_sma_10"), (p / F.col("sma_20") - 1).alias("gap_sma_20"),
-        (p / F.col("sma_50") - 1).alias("gap_sma_50"), (p / F.col("ema_12") - 1).alias("gap_ema_12"),
-        (p / F.col("ema_26") - 1).alias("gap_ema_26"), (p / F.col("ema_200") - 1).alias("gap_ema_200"),
-        (F.col("histogram") / p).alias("macd_norm"), (F.col("rsi_14") / 100).alias("rsi_norm"),
-        F.col("percent_b"), (F.col("bb_width") / F.col("middle_band")).alias("band_width_norm"),
+        (F.try_divide(p, "sma_10") - 1).alias("gap_sma_10"), (F.try_divide(p, "sma_20") - 1).alias("gap_sma_20"),
+        (F.try_divide(p, "sma_50") - 1).alias("gap_sma_50"), (F.try_divide(p, "ema_12") - 1).alias("gap_ema_12"),
+        (F.try_divide(p, "ema_26") - 1).alias("gap_ema_26"), (F.try_divide(p, "ema_200") - 1).alias("gap_ema_200"),
+        F.try_divide("histogram", p).alias("macd_norm"), (F.col("rsi_14") / 100).alias("rsi_norm"),
+        F.col("percent_b"), F.try_divide("bb_width", "middle_band").alias("band_width_norm"),
         following("price", ["asset_id"]).alias("_next"),
     )
     feats = feats.withColumn("label", (F.col("_next") > F.col("price")).cast("double"))

@@ -66,10 +66,11 @@ def land_blocks(spark: SparkSession, root: str) -> DataFrame:
     path = stored_path(spark, root, "blocks")
     incoming = read_table(spark, root, "blocks", BLOCK_COLUMNS).dropDuplicates(["block_hash"])
     if stored_exists(spark, path):
-        landed = spark.read.parquet(path).select("block_hash", "timestamp_month")
+        months = incoming.select("timestamp_month").distinct()
+        landed = spark.read.parquet(path).select("block_hash", "timestamp_month").join(months, "timestamp_month", "left_semi")
         incoming = incoming.join(landed, ["block_hash", "timestamp_month"], "left_anti")
-        return append_table(incoming, path, ["timestamp_month"]).select(*BLOCK_COLUMNS)
-    return replace_table(incoming, path, ["timestamp_month"]).select(*BLOCK_COLUMNS)
+        return append_table(incoming, path, ["timestamp_month"], rebalance=True).select(*BLOCK_COLUMNS)
+    return replace_table(incoming, path, ["timestamp_month"], rebalance=True).select(*BLOCK_COLUMNS)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

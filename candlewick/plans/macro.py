@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.daily import latest_by
 from candlewick.plans.common import prepare
 from candlewick.plans.feeds import INGEST_MACRO_SERIES_SQL, MACRO_ROWS_SQL, current_vintage, macro_rows
+from candlewick.session import months_before, resolve_as_of
 
 
 def month_index(d) -> F.Column:
@@ -36,11 +37,14 @@ def first_n_observations(spark: SparkSession, root: str, n: int = 1000) -> DataF
     return rows.withColumn("_rn", rn).where(F.col("_rn") <= n).select("series_id", "date", "value")
 
 
-def macro_vintage_as_of(spark: SparkSession, root: str, known_on: str = "2024-06-30") -> DataFrame:
-    """Observations as known on ``known_on``: rows in force that day, latest realtime_start winning."""
+def macro_vintage_as_of(spark: SparkSession, root: str, known_on: str | None = None) -> DataFrame:
+    """Observations as known on ``known_on``: rows in force that day, latest realtime_start winning.
+
+    The default is the day before the date six months earlier than the run date.
+    """
     prepare(spark)
     rows = macro_rows(spark, root)
-    day = F.lit(known_on).cast("date")
+    day = F.lit(known_on).cast("date") if known_on else F.date_sub(F.lit(months_before(resolve_as_of(spark, None), 6)).cast("date"), 1)
     in_force = rows.where((F.col("realtime_start") <= day) & (F.to_date("realtime_end") >= day))
     return latest_by(in_force, ["series_id", "date"], ["realtime_start", "value"], ["value", "realtime_start"]).select(
         "series_id", "date", "value", "realtime_start"

@@ -94,8 +94,8 @@ def cap_dominance_from_points(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("_caps") > 0)
     out = agg.select(
         "date", "total_market_cap",
-        (100 * F.col("_cap1") / F.col("total_market_cap")).alias("btc_dominance"),
-        (100 * F.col("_cap2") / F.col("total_market_cap")).alias("eth_dominance"),
+        F.try_divide(100 * F.col("_cap1"), "total_market_cap").alias("btc_dominance"),
+        F.try_divide(100 * F.col("_cap2"), "total_market_cap").alias("eth_dominance"),
     )
     return out.withColumn("others_dominance", 100 - (F.col("btc_dominance") + F.col("eth_dominance")))
 

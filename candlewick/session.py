@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from datetime import UTC, datetime
 import tempfile
+from calendar import monthrange
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -60,26 +61,35 @@ def resolve_as_of(spark: SparkSession, as_of: str | None) -> str:
     return named or datetime.now(UTC).date().isoformat()
 
 
+def months_before(as_of: str, months: int) -> str:
+    """The same day of the month, ``months`` earlier (the month's last day where it is shorter)."""
+    day = date.fromisoformat(as_of)
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1])).isoformat()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session. Only a single-machine session without one gets a
     fresh private folder; a cluster session without one is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    machine-local folder would not survive the loss of an executor. The folder is the
+    same in every session with the same setting, so stored tables are found again.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if path:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(path)
         return path.rstrip("/")
+    if sc.getCheckpointDir():
+        # Spark works in a new subfolder of the folder it was given; the next session gets another one
+        return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     path = tempfile.mkdtemp(prefix="candlewick-ckpt-")
     sc.setCheckpointDir(path)
-    return sc.getCheckpointDir().rstrip("/")
+    return path
 
 
 def warehouse(spark: SparkSession) -> str:

@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.daily import latest_by
+
 
 def with_descriptions(df: DataFrame, descriptions: Mapping[str, str]) -> DataFrame:
     """Attach column descriptions as ``comment`` metadata; Parquet keeps them in the schema."""
@@ -39,7 +41,8 @@ def _writer(df: DataFrame, partition_by: Sequence[str] | None):
 
 
 def _read_back(df: DataFrame, path: str) -> DataFrame:
-    return df.sparkSession.read.parquet(path)
+    """The table at ``path``, with the columns and types of ``df`` even while it holds no row."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 MIN_PARTITION_WRITERS = 64
@@ -65,25 +68,24 @@ def by_partition(df: DataFrame, cols: Sequence[str], rebalance: bool = False) ->
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, rebalance: bool = False) -> DataFrame:
     """Replace the whole table (static overwrite: partitions absent from ``df`` disappear).
 
-    Returns ``df``: the stored rows are exactly its rows, and recomputing a
-    deterministic plan is cheaper than listing a table of many partitions.
+    Returns the stored table, so whatever follows reads it instead of computing ``df`` again.
     """
     out = by_partition(df, partition_by, rebalance) if partition_by else df
     _writer(out, partition_by).mode("overwrite").option("partitionOverwriteMode", "static").save(path)
-    return df
+    return _read_back(df, path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions present in ``df`` (dynamic overwrite); other partitions stay."""
     _writer(by_partition(df, partition_by), partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
-    return _read_back(df, path).select(*df.columns)
+    return _read_back(df, path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, rebalance: bool = False) -> DataFrame:
     """Append rows to the table, creating it on first use."""
-    out = by_partition(df, partition_by) if partition_by else df
+    out = by_partition(df, partition_by, rebalance) if partition_by else df
     _writer(out, partition_by).mode("append").save(path)
-    return _read_back(df, path).select(*df.columns)
+    return _read_back(df, path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -106,43 +108,20 @@ def append_text(lines: DataFrame, path: str) -> None:
     lines.write.mode("append").text(path)
 
 
-def upsert_partitions(
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    partition_col: str,
-    order: Sequence[str] | None = None,
-) -> None:
-    """Merge ``updates`` into a partitioned table by ``keys``.
-
-    Without ``order`` an update replaces the stored row of its key; with
-    ``order`` the row with the greater ``order`` tuple wins, whichever arrived
-    first. Only partitions the updates touch are read and rewritten. The merged
-    rows are checkpointed before the overwrite because they are computed from
-    the partitions being replaced. Re-applying the same updates changes nothing.
+VERSION = "_batch"
+
+
+def append_versions(updates: DataFrame, path: str, batch: int, partition_col: str) -> None:
+    """Append a micro-batch's rows as new versions, marked with the batch's number.
+
+    Nothing stored is rewritten, so a stop during the write loses no row. A batch that is
+    replayed after a stop adds equal versions, which :func:`newest_versions` reads as one.
     """
-    spark = updates.sparkSession
-    try:
-        stored = spark.read.parquet(path)
-        stored.schema
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        stored = None
-    cols = updates.columns
-    touched = None
-    if stored is not None:
-        touched = stored.select(*cols).join(updates.select(partition_col).distinct(), partition_col, "left_semi")
-    if order:
-        both = updates if touched is None else touched.unionByName(updates)
-        rest = [c for c in cols if c not in keys]
-        best = F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*rest).alias("_row")))
-        merged = both.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best._row.*").select(*cols)
-    elif touched is None:
-        merged = updates
-    else:
-        merged = touched.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    merged = by_partition(merged, [partition_col]).checkpoint(eager=True)
-    merged.write.format("parquet").partitionBy(partition_col).mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).save(path)
+    rows = updates.withColumn(VERSION, F.lit(batch).cast("bigint"))
+    by_partition(rows, [partition_col]).write.mode("append").partitionBy(partition_col).parquet(path)
+
+
+def newest_versions(stored: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the one with the greatest ``order``, and among those the latest batch's."""
+    rest = [c for c in stored.columns if c not in (*keys, VERSION)]
+    return latest_by(stored, keys, [*order, VERSION], rest)

@@ -64,14 +64,16 @@ def parse_json(body: Column | str, schema: str) -> Column:
 
 
 def is_json(body: Column | str, parsed: Column) -> Column:
-    """True when the body is well-formed JSON.
+    """True when the body is one well-formed JSON value and nothing else.
 
+    ``from_json`` stops after the first value. With a zero after it, the body must make an array of two.
     A record whose fields merely have unexpected types also lands in the corrupt
     column, so only those rows pay for a second, untyped parse.
     """
     b = F.col(body) if isinstance(body, str) else body
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit(",0]"))) == 2
     return (
-        F.when(parsed.isNull(), F.lit(False))
+        F.when(parsed.isNull() | ~F.coalesce(alone, F.lit(False)), F.lit(False))
         .when(parsed[CORRUPT].isNull(), F.lit(True))
         .otherwise(F.get_json_object(b, "$").isNotNull())
     )
@@ -82,7 +84,7 @@ def _reason(json_ok: Column, fields_ok: Column) -> Column:
 
 
 def parse_chart_payloads(payloads: DataFrame, arrays: tuple[str, ...] = CHART_ARRAYS) -> DataFrame:
-    """Add ``j`` (parsed body) and ``reason``; a payload is accepted when all ``arrays`` are arrays."""
+    """Add ``j`` (parsed body) and ``reason``; a payload is accepted when all ``arrays`` are arrays of pairs."""
     df = payloads.withColumn("j", parse_json("body", CHART_BODY_SCHEMA))
     return df.withColumn("reason", _reason(is_json("body", F.col("j")), _fields_ok(arrays)))
 
@@ -90,14 +92,15 @@ def parse_chart_payloads(payloads: DataFrame, arrays: tuple[str, ...] = CHART_AR
 def _fields_ok(arrays: tuple[str, ...]) -> Column:
     ok = F.lit(True)
     for a in arrays:
-        ok = ok & F.col("j")[a].isNotNull()
+        whole_pairs = F.forall(F.col("j")[a], lambda pair: pair.isNull() | (F.size(pair) > 1))
+        ok = ok & F.coalesce(whole_pairs, F.lit(False))
     return ok
 
 
 def _tag_pair(measure: str):
     """A one-argument lambda (``transform`` reads a second argument as the index)."""
     return lambda p: F.struct(
-        F.lit(measure).alias("measure"), p[0].cast("bigint").alias("ms"), clean_double(p[1]).alias("value")
+        F.lit(measure).alias("measure"), F.get(p, 0).cast("bigint").alias("ms"), clean_double(F.get(p, 1)).alias("value")
     )
 
 
@@ -110,7 +113,7 @@ def chart_points_long(chosen: DataFrame, arrays: tuple[str, ...] = CHART_ARRAYS)
     point matches and nothing is filtered; only misaligned payloads pay for the
     set intersection.
     """
-    ms_arrays = [F.transform(F.col("j")[a], lambda p: p[0].cast("bigint")) for a in arrays]
+    ms_arrays = [F.transform(F.col("j")[a], lambda p: F.get(p, 0).cast("bigint")) for a in arrays]
     aligned = F.lit(True)
     for other in ms_arrays[1:]:
         aligned = aligned & (ms_arrays[0] == other)

@@ -4,7 +4,7 @@ Each job reads its feed as a file stream, keeps its progress in a checkpoint
 under the shared checkpoint folder, and runs with ``availableNow`` so a call
 processes everything that has landed and stops; calling again resumes from the
 checkpoint and adds nothing for input already seen. No input is dropped for
-lateness: revisions are upserts, not watermarked appends.
+lateness: a revision is a new version of its row, and readers take the newest.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions import clean_double, closing_date, latest_value, sentiment_ordinal, utc_date
-from candlewick.operators.daily import MARKET_MEASURES
+from candlewick.operators.daily import MARKET_MEASURES, latest_by
 from candlewick.plans.common import DAILY_CLOSE_SQL, POINT_COLUMNS, namespace, prepare
 from candlewick.plans.feeds import (
     GLOBAL_COLUMNS,
@@ -26,7 +26,7 @@ from candlewick.plans.feeds import (
     sentiment_readings,
 )
 from candlewick.plans.prices import DEDUPE_CHART_POINTS_SQL
-from candlewick.sinks import by_partition, upsert_partitions
+from candlewick.sinks import append_versions, by_partition, newest_versions
 from candlewick.sources.payloads import parse_sentiment_payloads, parse_snapshots
 from candlewick.sources.tables import stored_exists, table_location
 
@@ -99,8 +99,8 @@ def stream_daily_close(spark: SparkSession, root: str, max_files_per_trigger: in
 
     A streaming aggregation holds, per asset and day, the latest valued point of
     each measure in the state store; every micro-batch emits the days it changed
-    (update mode) and upserts them into the date-partitioned table, so late
-    points revise their day.
+    (update mode) and appends them as new versions, of which readers take the
+    latest, so late points revise their day.
     """
     prepare(spark)
     _use_disk_state(spark)
@@ -110,18 +110,19 @@ def stream_daily_close(spark: SparkSession, root: str, max_files_per_trigger: in
         *[latest_value(clean_double(m), "ts_ms").alias(m) for m in MARKET_MEASURES]
     )
 
-    def write_batch(batch: DataFrame, _epoch: int) -> None:
-        upsert_partitions(batch, out, ["asset_id", "date"], "date")
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        append_versions(batch, out, epoch, "date")
 
     _run(daily.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
-    return spark.read.parquet(out).select("asset_id", "date", *MARKET_MEASURES)
+    return newest_versions(spark.read.parquet(out), ["asset_id", "date"]).select("asset_id", "date", *MARKET_MEASURES)
 
 
 def stream_daily_transactions(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily transaction totals per chain current from the stream of arriving blocks.
 
     Streaming deduplication on ``block_hash`` lets each block count once however
-    often it arrives; the aggregation's changed days are upserted per micro-batch.
+    often it arrives; each micro-batch appends the days it
+    changed as new versions, of which readers take the latest.
     """
     prepare(spark)
     _use_disk_state(spark)
@@ -134,25 +135,27 @@ def stream_daily_transactions(spark: SparkSession, root: str, max_files_per_trig
         .agg(F.sum("transaction_count").alias("total_transactions"))
     )
 
-    def write_batch(batch: DataFrame, _epoch: int) -> None:
-        upsert_partitions(batch, out, ["chain", "date"], "date")
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        append_versions(batch, out, epoch, "date")
 
     _run(totals.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
-    return spark.read.parquet(out).select("chain", "date", "total_transactions")
+    return newest_versions(spark.read.parquet(out), ["chain", "date"]).select("chain", "date", "total_transactions")
 
 
 def stream_sentiment_readings(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep one sentiment reading per index and day, the latest fetch winning whatever the arrival order.
 
     Stored rows keep the fetch time and payload id of their source, and each
-    micro-batch merges by that order; invalid readings and error payloads are
+    reader takes the first by that order; invalid readings and error payloads are
     quarantined.
     """
     prepare(spark)
     out, checkpoint = _paths(spark, root, "sentiment_readings")
     quarantine = out + "_quarantine"
+    keys, order = ["index_name", "date"], ["fetched_at", "payload_id", "value", "value_classification"]
+    rest = ["value", "value_classification", "numeric_sentiment", "fetched_at", "payload_id"]
 
-    def write_batch(batch: DataFrame, _epoch: int) -> None:
+    def write_batch(batch: DataFrame, epoch: int) -> None:
         parsed = parse_sentiment_payloads(batch).persist()
         readings = sentiment_readings(parsed)
         bad = quarantine_rows(parsed.where(F.col("reason").isNotNull()), "sentiment", "payload_id").unionByName(
@@ -168,12 +171,12 @@ def stream_sentiment_readings(spark: SparkSession, root: str, max_files_per_trig
             "index_name", "date", "value", "value_classification",
             sentiment_ordinal("value_classification").alias("numeric_sentiment"), "fetched_at", "payload_id",
         )
-        upsert_partitions(good, out, ["index_name", "date"], "date", order=["fetched_at", "payload_id", "value", "value_classification"])
+        append_versions(latest_by(good, keys, order, rest), out, epoch, "date")
         parsed.unpersist()
 
     stream = read_feed_stream(spark, root, "sentiment_payloads", max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
-    return spark.read.parquet(out).select(*SENTIMENT_COLUMNS)
+    return newest_versions(spark.read.parquet(out), keys, order).select(*SENTIMENT_COLUMNS)
 
 
 def stream_point_landing(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

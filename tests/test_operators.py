@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.functions import closing_date, fmt_fixed, lenient_number, sentiment_ordinal, week_ending_sunday
+from candlewick.functions import closing_date, finite_number, fmt_fixed, sentiment_ordinal, week_ending_sunday
 from candlewick.operators.daily import daily_close
 from candlewick.operators.signals import bollinger_signal, rsi_signal, sentiment, with_signals, with_votes
 from candlewick.operators.smoothing import blocked_ema, ema_family
@@ -135,7 +135,7 @@ def test_weeks_with_empty_week(spark):
 
 def test_bad_values_become_null(spark):
     df = spark.createDataFrame([(".", "Panic"), ("101.5", "Extreme Greed")], "v string, label string")
-    got = df.select(lenient_number("v").alias("n"), sentiment_ordinal("label").alias("o")).collect()
+    got = df.select(finite_number("v").alias("n"), sentiment_ordinal("label").alias("o")).collect()
     assert (got[0]["n"], got[0]["o"]) == (None, None)
     assert (got[1]["n"], got[1]["o"]) == (101.5, 5)
 
