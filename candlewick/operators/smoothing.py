@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,58 +33,23 @@ def _schema_with(df: DataFrame, extra: Sequence[str]) -> T.StructType:
 
 
 def _family_kernel(order: str, value: str, spans: Sequence[int], macd: bool, rsi: bool):
-    spans = list(spans)
-    alphas = [2.0 / (s + 1) for s in spans]
-    decays = [1.0 - a for a in alphas]
-    fast_i = spans.index(MACD_FAST) if macd else -1
-    slow_i = spans.index(MACD_SLOW) if macd else -1
-    sig_a = 2.0 / (MACD_SIGNAL + 1)
-    sig_d = 1.0 - sig_a
-    rsi_a = 2.0 / (RSI_SPAN + 1)
-    rsi_d = 1.0 - rsi_a
-    k = len(spans)
-
     def kernel(pdf):
+        def smooth(series, span):
+            return series.ewm(span=span, adjust=False).mean()
+
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        xs = pdf[value].astype("float64").tolist()
-        n = len(xs)
-        cols = [[0.0] * n for _ in range(k)]
-        line, signal, hist, rsi_col = [0.0] * n, [0.0] * n, [0.0] * n, [None] * n
-        ys = [0.0] * k
-        sig = 0.0
-        gain_avg = loss_avg = 0.0
-        prev = None
-        for i, x in enumerate(xs):
-            if i == 0:
-                ys = [x] * k
-            else:
-                ys = [decays[j] * ys[j] + alphas[j] * x for j in range(k)]
-            for j in range(k):
-                cols[j][i] = ys[j]
-            if macd:
-                m = ys[fast_i] - ys[slow_i]
-                sig = m if i == 0 else sig_d * sig + sig_a * m
-                line[i], signal[i], hist[i] = m, sig, m - sig
-            if rsi:
-                if i == 0:
-                    gain = loss = 0.0
-                else:
-                    change = x - prev
-                    gain = change if change > 0 else 0.0
-                    loss = -change if change < 0 else 0.0
-                gain_avg = rsi_d * gain_avg + rsi_a * gain
-                loss_avg = rsi_d * loss_avg + rsi_a * loss
-                if loss_avg == 0:
-                    rsi_col[i] = 100.0 if gain_avg > 0 else None
-                else:
-                    rsi_col[i] = 100.0 - 100.0 / (1.0 + gain_avg / loss_avg)
-            prev = x
-        for j, s in enumerate(spans):
-            pdf[f"ema_{s}"] = cols[j]
+        x = pdf[value].astype("float64")
+        for s in spans:
+            pdf[f"ema_{s}"] = smooth(x, s)
         if macd:
-            pdf["macd_line"], pdf["signal_line"], pdf["histogram"] = line, signal, hist
+            pdf["macd_line"] = pdf[f"ema_{MACD_FAST}"] - pdf[f"ema_{MACD_SLOW}"]
+            pdf["signal_line"] = smooth(pdf["macd_line"], MACD_SIGNAL)
+            pdf["histogram"] = pdf["macd_line"] - pdf["signal_line"]
         if rsi:
-            pdf[f"rsi_{RSI_SPAN}"] = [float("nan") if v is None else v for v in rsi_col]
+            change = x.diff().fillna(0.0)
+            gain, loss = smooth(change.clip(lower=0), RSI_SPAN), smooth((-change).clip(lower=0), RSI_SPAN)
+            # without a loss the ratio is infinite and the index 100; without a gain too it is NaN
+            pdf[f"rsi_{RSI_SPAN}"] = 100.0 - 100.0 / (1.0 + gain / loss)
         return pdf
 
     return kernel
@@ -122,13 +87,8 @@ def ema_family(
     return out
 
 
-def _continue_kernel(keys: Sequence[str], order: str, value: str, spans: Sequence[int], out_schema: T.StructType):
+def _continue_kernel(order: str, value: str, spans: Sequence[int], names: Sequence[str]):
     """Extend stored averages: cogroup of new rows and the last stored state of a series."""
-    spans = list(spans)
-    alphas = [2.0 / (s + 1) for s in spans]
-    decays = [1.0 - a for a in alphas]
-    names = [f.name for f in out_schema.fields]
-    keys = list(keys)
 
     def kernel(new, state):
         import pandas as pd
@@ -136,19 +96,10 @@ def _continue_kernel(keys: Sequence[str], order: str, value: str, spans: Sequenc
         if new.empty:
             return pd.DataFrame(columns=names, dtype="object")
         new = new.sort_values(order, kind="mergesort").reset_index(drop=True)
-        xs = new[value].astype("float64").tolist()
-        have_state = not state.empty
-        ys = [float(state[f"ema_{s}"].iloc[0]) for s in spans] if have_state else None
-        cols = [[0.0] * len(xs) for _ in spans]
-        for i, x in enumerate(xs):
-            if ys is None:
-                ys = [x] * len(spans)
-            else:
-                ys = [decays[j] * ys[j] + alphas[j] * x for j in range(len(spans))]
-            for j in range(len(spans)):
-                cols[j][i] = ys[j]
-        for j, s in enumerate(spans):
-            new[f"ema_{s}"] = cols[j]
+        x = new[value].astype("float64")
+        for s in spans:
+            seeded = pd.concat([state[f"ema_{s}"].astype("float64").head(1), x])
+            new[f"ema_{s}"] = seeded.ewm(span=s, adjust=False).mean().to_numpy()[-len(x) :]
         return new[names]
 
     return kernel
@@ -169,7 +120,7 @@ def extend_ema(
     one state row per series move, not the stored history.
     """
     out_schema = _schema_with(new_rows, [f"ema_{s}" for s in spans])
-    kernel = _continue_kernel(keys, order, value, spans, out_schema)
+    kernel = _continue_kernel(order, value, list(spans), out_schema.names)
     return (
         new_rows.groupBy(*keys)
         .cogroup(last_state.groupBy(*keys))
@@ -178,18 +129,14 @@ def extend_ema(
 
 
 def _block_summary_kernel(keys, order_cols, value, alpha):
-    decay = 1.0 - alpha
-
     def kernel(pdf):
         import pandas as pd
 
         pdf = pdf.drop_duplicates().sort_values(list(order_cols), kind="mergesort")
-        xs = pdf[value].astype("float64").tolist()
-        acc = 0.0
-        for x in xs:
-            acc = decay * acc + alpha * x
+        x = pdf[value].astype("float64")
+        end = pd.concat([pd.Series([0.0]), x]).ewm(alpha=alpha, adjust=False).mean().iloc[-1]
         row = {k: [pdf[k].iloc[0]] for k in keys}
-        row.update({"block": [pdf["block"].iloc[0]], "n": [len(xs)], "first_value": [xs[0]], "zero_seed_end": [acc]})
+        row.update({"block": [pdf["block"].iloc[0]], "n": [len(x)], "first_value": [x.iloc[0]], "zero_seed_end": [end]})
         return pd.DataFrame(row)
 
     return kernel
@@ -201,54 +148,43 @@ def _carry_kernel(keys, alpha):
     def kernel(pdf):
         pdf = pdf.sort_values("block", kind="mergesort").reset_index(drop=True)
         seeds = []
+        # one step per block, not per point; a series is seeded with its first value
         carry = float(pdf["first_value"].iloc[0])
-        for n, end in zip(pdf["n"].tolist(), pdf["zero_seed_end"].tolist()):
+        for n, end in zip(pdf["n"].tolist(), pdf["zero_seed_end"].tolist(), strict=True):
             seeds.append(carry)
-            carry = decay ** n * carry + end
-        out = pdf[list(keys) + ["block"]].copy()
+            carry = decay**n * carry + end
+        out = pdf[[*keys, "block"]].copy()
         out["seed"] = seeds
-        out["first"] = [i == 0 for i in range(len(seeds))]
         return out
 
     return kernel
 
 
 def _seeded_block_kernel(order_cols, value, alpha, names):
-    decay = 1.0 - alpha
-
     def kernel(points, seed):
         import pandas as pd
 
         if points.empty:
             return pd.DataFrame(columns=names, dtype="object")
         points = points.drop_duplicates().sort_values(list(order_cols), kind="mergesort").reset_index(drop=True)
-        y = float(seed["seed"].iloc[0])
-        first = bool(seed["first"].iloc[0])
-        out = []
-        for i, x in enumerate(points[value].astype("float64").tolist()):
-            # a series starts exactly at its first point
-            y = x if (first and i == 0) else decay * y + alpha * x
-            out.append(y)
-        points["ema"] = out
+        seeded = pd.concat([seed["seed"], points[value].astype("float64")])
+        points["ema"] = seeded.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
         return points[names]
 
     return kernel
 
 
-def block_sizes(points: DataFrame, keys: Sequence[str], ts: str, target_points: int,
-                min_block: int = 1_000, max_block: int = 1 << 35) -> DataFrame:
-    """Per series, a power-of-two block length in units of ``ts`` holding about ``target_points``.
+def time_blocks(points: DataFrame, keys: Sequence[str], ts: str, target_points: int, slot: int) -> DataFrame:
+    """Number the time slots of each series so that a block holds about ``target_points``.
 
-    One small aggregate over the key and time columns; dense series get short
-    blocks and sparse ones long blocks, so block groups stay a similar size.
+    Points are counted per slot of ``slot`` units of ``ts``, and a new block begins
+    wherever the running count passes a multiple of the target. A burst of points
+    thus gets blocks of its own, down to one slot each.
     """
-    import math
-
-    stats = points.groupBy(*keys).agg(F.count("*").alias("_n"), (F.max(ts) - F.min(ts) + 1).alias("_span"))
-    raw = F.col("_span") * F.lit(float(target_points)) / F.col("_n")
-    exponent = F.ceil(F.log2(F.greatest(raw, F.lit(float(min_block)))))
-    capped = F.least(exponent, F.lit(math.log2(max_block)))
-    return stats.select(*keys, F.pow(F.lit(2.0), capped).cast("bigint").alias("block_size"))
+    counts = points.groupBy(*keys, F.floor(F.col(ts) / slot).alias("slot")).count()
+    earlier = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("count").over(earlier), F.lit(0))
+    return counts.select(*keys, "slot", F.floor(before / target_points).alias("block"))
 
 
 def blocked_ema(
@@ -259,11 +195,12 @@ def blocked_ema(
     value: str = "price",
     block_size: int | None = None,
     target_block_points: int = 1_000_000,
+    slot: int = 3_600_000,
 ) -> DataFrame:
     """EMA over every point of arbitrarily long series, ordered by ``(ts, value)``.
 
-    Points are cut into time blocks: ``block_size`` units of ``ts``, or per series
-    a length chosen by :func:`block_sizes` so a block holds about
+    Points are cut into time blocks: ``block_size`` units of ``ts``, or runs of
+    slots that :func:`time_blocks` joins so a block holds about
     ``target_block_points``. Three stages: (1) each block's length and end value
     from a zero seed; (2) per series, a scan over the block summaries (one row per
     block) gives each block's incoming value, seeded by the series' first point;
@@ -274,8 +211,9 @@ def blocked_ema(
     order_cols = (ts, value)
     pts = points.select(*keys, ts, value)
     if block_size is None:
-        pts = pts.join(block_sizes(pts, keys, ts, target_block_points), list(keys))
-        block = F.floor(F.col(ts) / F.col("block_size"))
+        blocks = time_blocks(pts, keys, ts, target_block_points, slot)
+        pts = pts.withColumn("slot", F.floor(F.col(ts) / slot)).join(blocks, [*keys, "slot"])
+        block = F.col("block")
     else:
         block = F.floor(F.col(ts) / F.lit(block_size))
     pts = pts.select(*keys, ts, value, block.cast("bigint").alias("block"))
@@ -288,7 +226,7 @@ def blocked_ema(
     summaries = grouped.applyInPandas(_block_summary_kernel(keys, order_cols, value, alpha), schema=summary_schema)
     seed_schema = T.StructType(
         [points.schema[k] for k in keys]
-        + [T.StructField("block", T.LongType()), T.StructField("seed", T.DoubleType()), T.StructField("first", T.BooleanType())]
+        + [T.StructField("block", T.LongType()), T.StructField("seed", T.DoubleType())]
     )
     seeds = summaries.groupBy(*keys).applyInPandas(_carry_kernel(keys, alpha), schema=seed_schema)
     names = list(keys) + [ts, value, "ema"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlewick.functions import closing_date, finite_number, fmt_fixed, sentiment_ordinal, week_ending_sunday
 from candlewick.operators.daily import daily_close
 from candlewick.operators.signals import bollinger_signal, rsi_signal, sentiment, with_signals, with_votes
-from candlewick.operators.smoothing import blocked_ema, ema_family
+from candlewick.operators.smoothing import blocked_ema, ema_family, time_blocks
 from candlewick.operators.windows import bollinger, sma
 from candlewick.plans.weekly import weekly_close
 
@@ -183,3 +183,16 @@ def test_flatten_struct_names_leaves(spark):
     leaves = flatten_struct(df.schema["j"].dataType, "j")
     assert sorted(leaves) == ["a", "q_usd"]
     assert df.select(*leaves.values()).first().asDict() == {"a": 1.0, "q_usd": 2.0}
+
+
+def test_a_burst_of_points_is_split_into_blocks(spark):
+    # an invented series: one point an hour, but for 1,000 within the tenth hour's 10 minutes
+    quiet = spark.range(100).select((F.col("id") * 3_600_000).alias("ts_ms"))
+    burst = spark.range(1000).select((F.lit(36_000_000) + F.col("id") * 600).alias("ts_ms"))
+    pts = quiet.unionByName(burst).distinct().select(F.lit(1).alias("asset_id"), "ts_ms", (F.col("ts_ms") % 7919).cast("double").alias("price"))
+    sizes = time_blocks(pts, ["asset_id"], "ts_ms", 100, 60_000).groupBy("block").count()
+    assert sizes.count() >= 10
+    whole = blocked_ema(pts, block_size=1 << 40).withColumnRenamed("ema", "expected")
+    cut = blocked_ema(pts, target_block_points=100, slot=60_000)
+    both = cut.join(whole, ["asset_id", "ts_ms", "price"])
+    assert both.where("abs(ema - expected) <= 1e-9 * abs(expected) + 1e-9").count() == pts.count()
