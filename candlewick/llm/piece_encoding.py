@@ -278,12 +278,6 @@ class PieceEncoder:
         for words in self.encode_words(texts):
             yield ",".join([ids for ids, _ in words]), "".join([text for _, text in words])[1:]
 
-    def encode_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in one array, and how many each text has."""
-        joined = [",".join([ids for ids, _ in words]) for words in self.encode_words(texts)]
-        counts = np.array([ids.count(",") + 1 if ids else 0 for ids in joined], dtype=np.int64)
-        return np.fromstring(",".join(filter(None, joined)), dtype=np.int32, sep=",") if counts.any() else np.zeros(0, np.int32), counts
-
 
 @lru_cache(maxsize=2)
 def worker_encoder(model: bytes) -> PieceEncoder:

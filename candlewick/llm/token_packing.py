@@ -8,14 +8,16 @@ steps as the length has bits.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from candlewick.llm.common import ready
-from candlewick.llm.piece_encoding import worker_encoder
 
 LOT = 1000
 SCHEMA = "input_ids binary, position_ids binary, cu_seqlens array<int>, segments array<struct<id: long, start: long, length: int>>, n_tokens int"
@@ -69,12 +71,25 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, int
     return rows, count
 
 
+@lru_cache(maxsize=2)
+def worker_processor(model: bytes) -> SentencePieceProcessor:
+    """Loaded models stay in their worker from task to task."""
+    return SentencePieceProcessor(model_proto=model)
+
+
+def token_ids(processor: SentencePieceProcessor, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in one array, and how many each text has."""
+    found = processor.encode(texts, num_threads=1)
+    counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+    return np.fromiter(chain.from_iterable(found), dtype="<u2", count=int(counts.sum())), counts
+
+
 def _packed(model: bytes, size: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(model)
+        processor = worker_processor(model)
         for batch in batches:
             owners, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            found = [encoder.encode_ids(texts[k : k + LOT]) for k in range(0, len(texts), LOT)]
+            found = [token_ids(processor, texts[k : k + LOT]) for k in range(0, len(texts), LOT)]
             if not found:
                 continue
             ids, counts = (np.concatenate(part) for part in zip(*found, strict=True))
@@ -101,7 +116,6 @@ def _packed(model: bytes, size: int, end_id: int) -> Callable[[Iterator[pa.Recor
             columns = [pa.array([r.tobytes() for r in m], pa.binary()) for m in (matrix, places)]
             columns += [pa.array(bounds, pa.list_(pa.int32())), pa.array(segments, kind), pa.array([b[-1] for b in bounds], pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, ["input_ids", "position_ids", "cu_seqlens", "segments", "n_tokens"])
-        encoder.known.clear()
 
     return run
 
