@@ -72,4 +72,8 @@ REFERENCE_SQL = {
     "signal_backtest": (reports.signal_backtest, reports.SIGNAL_BACKTEST_SQL, ["asset_id", "sentiment"]),
     "market_breadth": (indicators.market_breadth, indicators.MARKET_BREADTH_SQL, ["date"]),
     "daily_top_movers": (prices.daily_top_movers, prices.DAILY_TOP_MOVERS_SQL, ["date", "rank"]),
+    "hourly_candles": (prices.hourly_candles, prices.HOURLY_CANDLES_SQL, ["asset_id", "hour"]),
+    "vintage_revisions": (macro.vintage_revisions, macro.VINTAGE_REVISIONS_SQL, ["series_id", "date", "realtime_start"]),
+    "stablecoin_supply_changes": (feeds.stablecoin_supply_changes, feeds.STABLECOIN_SUPPLY_CHANGES_SQL, ["asset_id", "date"]),
+    "weekly_closes_from_points": (weekly.weekly_closes_from_points, weekly.WEEKLY_CLOSES_FROM_POINTS_SQL, ["asset_id", "week_end"]),
 }

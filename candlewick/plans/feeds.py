@@ -125,6 +125,14 @@ def ingest_stablecoin(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stablecoin_supply_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each stablecoin's market cap from the calendar day before; gaps are not bridged."""
+    daily = ingest_stablecoin(spark, root)
+    day_before = Window.partitionBy("asset_id").orderBy(F.unix_date("date")).rangeBetween(-1, -1)
+    change = F.col("market_cap") - F.first("market_cap").over(day_before)
+    return daily.select("asset_id", "date", "market_cap", change.alias("market_cap_change"))
+
+
 HISTORY_COLUMNS = ("asset_id", "date", "price", "market_cap", "total_volume", "source_payload_id", "source_fetched_at")
 
 
@@ -394,6 +402,11 @@ INGEST_STABLECOIN_SQL = _sql_newest_chart(
     "(asset_id = 3 OR asset_id IN (SELECT asset_id FROM assets WHERE category = 'stablecoin'))",
 )
 
+STABLECOIN_SUPPLY_CHANGES_SQL = f"""
+WITH d AS ({INGEST_STABLECOIN_SQL})
+SELECT d.asset_id, d.date, d.market_cap, d.market_cap - p.market_cap AS market_cap_change
+FROM d LEFT JOIN d p ON p.asset_id = d.asset_id AND p.date = d.date - 1
+"""
 PRICE_HISTORY_UPSERT_SQL = f"""
 WITH valid AS (SELECT * FROM chart_payloads WHERE {_sql_chart_valid(CHART_ARRAYS)}),
 {_sql_chart_points('valid', CHART_ARRAYS)},

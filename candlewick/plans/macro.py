@@ -51,6 +51,15 @@ def macro_vintage_as_of(spark: SparkSession, root: str, known_on: str | None = N
     )
 
 
+def vintage_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each series and month from one vintage to the next; a missing value is a vintage too."""
+    prepare(spark)
+    vintages = macro_rows(spark, root).groupBy("series_id", "date", "realtime_start").agg(F.max("value").alias("value"))
+    w = Window.partitionBy("series_id", "date").orderBy("realtime_start")
+    rows = vintages.withColumns({"previous_value": F.lag("value").over(w), "_k": F.row_number().over(w)}).where("_k > 1")
+    return rows.select("series_id", "date", "realtime_start", "previous_value", "value", (F.col("value") - F.col("previous_value")).alias("revision"))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 YOY_PERCENT_CHANGE_SQL = f"""
@@ -66,6 +75,14 @@ SELECT series_id, date, value FROM (
 WHERE n <= 1000
 """
 
+VINTAGE_REVISIONS_SQL = f"""
+SELECT series_id, date, realtime_start, previous_value, value, value - previous_value AS revision FROM (
+  SELECT *, lag(value) OVER w AS previous_value, row_number() OVER w AS k
+  FROM (SELECT series_id, date, realtime_start, max(value) AS value FROM ({MACRO_ROWS_SQL}) GROUP BY 1, 2, 3)
+  WINDOW w AS (PARTITION BY series_id, date ORDER BY realtime_start))
+WHERE k > 1
+"""
+
 MACRO_VINTAGE_AS_OF_SQL = f"""
 SELECT series_id, date, value, realtime_start FROM (
   SELECT *, row_number() OVER (PARTITION BY series_id, date ORDER BY realtime_start DESC, value DESC NULLS LAST) AS k

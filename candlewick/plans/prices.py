@@ -141,6 +141,25 @@ def dashboard_chart_window(spark: SparkSession, root: str, n: int = 100) -> Data
     return exported.withColumn("_rn", rn).where(F.col("_rn") <= n).drop("_rn")
 
 
+def hourly_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Open, high, low and close of each asset and UTC hour, from every priced point.
+
+    Points of one instant count as one tick; the greatest of their prices opens or
+    closes the hour. One shuffle by asset and hour serves both aggregates, and a hot
+    asset is spread over its hours.
+    """
+    prepare(spark)
+    hour = F.timestamp_millis(F.floor(F.col("ts_ms") / 3_600_000) * 3_600_000).alias("hour")
+    pts = chart_points(spark, root, ("asset_id", "ts_ms", "price")).select("asset_id", hour, "ts_ms", clean_double("price").alias("price"))
+    pts = pts.where(F.col("price").isNotNull()).repartition("asset_id", "hour")
+    ticks = pts.groupBy("asset_id", "hour", "ts_ms").agg(F.max("price").alias("most"), F.min("price").alias("least"))
+    candles = ticks.groupBy("asset_id", "hour").agg(
+        F.min_by("most", "ts_ms").alias("open"), F.max("most").alias("high"), F.min("least").alias("low"),
+        F.max_by("most", "ts_ms").alias("close"), F.count("*").alias("ticks"),
+    )
+    return store(candles, spark, root, "hourly_candles")
+
+
 def tick_ema(spark: SparkSession, root: str, span: int = 20, block_ms: int | None = None) -> DataFrame:
     """Exponential average over every intraday point of each asset, in time blocks.
 
@@ -160,6 +179,7 @@ __all__ = [
     "daily_top_movers",
     "dashboard_chart_window",
     "dedupe_chart_points",
+    "hourly_candles",
     "late_point_revisions",
     "prices_csv_export",
     "series_gaps",
@@ -198,6 +218,14 @@ SELECT date, CAST(rank AS INTEGER) AS rank, asset_id, daily_return FROM (
 WHERE rank <= 10
 """
 
+HOURLY_CANDLES_SQL = """
+SELECT asset_id, make_timestamp(CAST(floor(ts_ms / 3600000) AS BIGINT) * 3600000000) AS hour,
+       first(price ORDER BY ts_ms, price DESC) AS open, max(price) AS high, min(price) AS low,
+       first(price ORDER BY ts_ms DESC, price DESC) AS close, count(DISTINCT ts_ms) AS ticks
+FROM chart_points WHERE price IS NOT NULL AND NOT isnan(price)
+GROUP BY 1, 2
+"""
+
 DEDUPE_CHART_POINTS_SQL = """
 SELECT DISTINCT asset_id, ts_ms, CASE WHEN NOT isnan(price) THEN price END AS price,
        CASE WHEN NOT isnan(market_cap) THEN market_cap END AS market_cap,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import latest_value, week_ending_sunday
 from candlewick.operators.windows import strict_rolling_mean
-from candlewick.plans.common import prepare, sql_latest, store
+from candlewick.plans.common import DAILY_CLOSE_SQL, daily_closes, prepare, sql_latest, store
 from candlewick.plans.feeds import INGEST_DAILY_CLOSES_SQL, exchange_closes
 
 
@@ -38,6 +38,13 @@ def fifty_week_table(spark: SparkSession, root: str) -> DataFrame:
     return store(out, spark, root, "fifty_week")
 
 
+def weekly_closes_from_points(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly closes of each asset's daily close, with their strict 50-week average."""
+    weekly = weekly_close(daily_closes(spark, root).select("asset_id", "date", F.col("price").alias("close")), "asset_id")
+    average = strict_rolling_mean("close", 50, ["asset_id"], "week_end")
+    return store(weekly.select("asset_id", "week_end", "close", average.alias("sma50_close")), spark, root, "weekly_closes_from_points")
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 WEEKLY_CLOSES_SQL = f"""
@@ -55,3 +62,14 @@ SELECT ticker, week_end AS date,
 FROM ({WEEKLY_CLOSES_SQL})
 WINDOW f AS (PARTITION BY ticker ORDER BY week_end ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
 """
+
+WEEKLY_CLOSES_FROM_POINTS_SQL = f"""
+WITH d AS (SELECT asset_id, date, price, CAST(date + CAST(7 - isodow(date) AS INTEGER) AS DATE) AS week_end FROM ({DAILY_CLOSE_SQL})),
+w AS (SELECT asset_id, week_end, {sql_latest('price', 'date')} AS close FROM d GROUP BY asset_id, week_end),
+spine AS (
+  SELECT asset_id, CAST(unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY)) AS DATE) AS week_end
+  FROM d GROUP BY asset_id)
+SELECT asset_id, week_end, close, CASE WHEN count(close) OVER f = 50 THEN avg(close) OVER f END AS sma50_close
+FROM spine LEFT JOIN w USING (asset_id, week_end)
+WINDOW f AS (PARTITION BY asset_id ORDER BY week_end ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+"""
