@@ -137,13 +137,15 @@ def _filed(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes: list[tuple[int, int, int, int]] = []
+        reach = 0  # the largest set that has a class of its own
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for texts in slices(batch.column(1)):
                 grams, bounds = shingle_sets(texts, n)
-                if (largest := int(np.diff(bounds).max())) > (classes[-1][1] if classes else 0):
-                    classes = size_classes(percent, 2 * largest)
+                if (largest := int(np.diff(bounds).max())) > reach:
+                    reach = 2 * largest
+                    classes = size_classes(percent, reach)
                 for i in range(len(bounds) - 1):
                     own = _file_keys(grams[bounds[i] : bounds[i + 1]], classes, percent < EXACT_PERCENT)
                     keys.append(own)
