@@ -100,17 +100,21 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_languages(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", sample: int = SAMPLE) -> LanguageModel | None:
-    """Learn from about ``sample`` documents of each language, drawn by a hash of their text.
+    """Learn from about ``sample`` different texts of each language, drawn by their hash.
 
-    The bound keeps the driver's share small, whatever the number of documents.
+    The bound keeps the driver's share small, whatever the number of documents. Copies
+    of a text count once, and every language has at least one text in the sample.
     Null texts and languages are left out; without any document there is no model.
     """
     docs = ready(docs).select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).cast("string").alias("text")).where("lang is not null and text is not null")
-    counts = docs.groupBy("lang").count().collect()
+    docs = docs.withColumn("hash", F.xxhash64("text"))
+    counts = docs.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("texts"), F.min("hash").alias("least")).collect()
     if not counts:
         return None
-    parts = F.create_map(*(F.lit(v) for r in counts for v in (r["lang"], -(-r["count"] // sample))))
-    drawn = docs.where(F.pmod(F.xxhash64("text"), parts[F.col("lang")]) == 0)
+    parts = F.create_map(*(F.lit(v) for r in counts for v in (r["lang"], -(-r["texts"] // sample))))
+    least = F.create_map(*(F.lit(v) for r in counts for v in (r["lang"], r["least"])))
+    drawn = docs.where((F.pmod("hash", parts[F.col("lang")]) == 0) | (F.col("hash") == least[F.col("lang")]))
+    drawn = drawn.groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text")
     table = drawn.mapInArrow(_featured, "lang string, features binary").toArrow()
     if not len(table):
         return None
