@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FOREST_ROWS = 1 << 20
+
 
 def ready(frame: DataFrame) -> DataFrame:
     """The same frame, once its Python workers can import this package.
@@ -52,33 +57,65 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All vertices of some edges, and the smallest vertex that each reaches through them."""
+    vertices, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, two = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(vertices))
+    while len(one):
+        least = np.minimum(root[one], root[two])
+        np.minimum.at(root, root[one], least)
+        np.minimum.at(root, root[two], least)
+        while (root[root] != root).any():
+            root = root[root]
+        open_ = root[one] != root[two]
+        one, two = one[open_], two[open_]
+    return vertices, vertices[root]
+
+
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges of one partition by stars: each vertex with the smallest one it reaches.
+
+    Edges are reduced as they come in, so memory follows the vertices of the partition.
+    """
+    a = b = np.zeros(0, dtype=np.int64)
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    rows = 0
+
+    def reduced() -> tuple[np.ndarray, np.ndarray]:
+        vertices, roots = _roots(*(np.concatenate(side) for side in zip((a, b), *waiting, strict=True)))
+        apart = vertices != roots
+        return vertices[apart], roots[apart]
+
+    for batch in batches:
+        waiting.append(tuple(c.to_numpy(zero_copy_only=False) for c in batch.columns))
+        rows += len(batch)
+        if rows > max(FOREST_ROWS, len(a)):
+            a, b = reduced()
+            waiting, rows = [], 0
+    a, b = reduced()
+    for low in range(0, len(a), FOREST_ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(a[low : low + FOREST_ROWS]), pa.array(b[low : low + FOREST_ROWS])], ["a", "b"])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest vertex reachable from each vertex: ``(vertex, component)``.
 
-    ``edges`` has two columns of comparable vertices. In each round every vertex joins
-    whichever of itself and its neighbours a fresh hash puts first, and the edges are
-    redrawn between what is left. A fixed share of the vertices goes in each round, even
-    along a path, so the rounds grow with the logarithm of the graph. Hubs are safe:
-    minima are taken before rows are shuffled, and neighbours are never gathered in one row.
+    ``edges`` has two columns of whole numbers. Each partition turns its edges into stars
+    around their smallest vertices before anything is shuffled. A round then deals the
+    stars by their outer vertex, joins those that meet in a partition, and lets each vertex
+    skip from its centre to that centre's own. It ends when no centre has one and no vertex
+    has two. Stars are dealt by their outer ends, so a hub with very many neighbours is spread over all
+    partitions, and neighbours are never gathered in one row.
     """
-    edges = saved(edges.toDF("a", "b").where("a <> b").distinct())
-    rounds: list[DataFrame] = []
-    while not edges.isEmpty():
-
-        def ranked(column: str, seed: int = len(rounds)) -> Column:
-            # A text seed is a parameter of the generated code, so all rounds share compiled classes
-            return F.struct(F.xxhash64(column, F.lit(str(seed))).alias("rank"), F.col(column).alias("vertex"))
-
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        first = both.groupBy("a").agg(F.min(ranked("b")).alias("other")).select(F.col("a").alias("vertex"), F.least(ranked("a"), "other")["vertex"].alias("component"))
-        rounds.append(saved(first))
-        left, right = rounds[-1].toDF("a", "to_a"), rounds[-1].toDF("b", "to_b")
-        edges = saved(edges.join(left, "a").join(right, "b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).where("a <> b").distinct())
-    if not rounds:
-        return edges.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
-    result = rounds.pop()
-    while rounds:
-        onward = result.toDF("component", "final")
-        result = saved(rounds.pop().join(onward, "component", "left").select("vertex", F.coalesce("final", "component").alias("component")))
-    least = result.groupBy("component").agg(F.min("vertex").alias("least"))
-    return saved(result.join(least, "component").select("vertex", F.col("least").alias("component")))
+    kind = "a long, b long"
+    stars = ready(edges.toDF("a", "b").where("a <> b")).mapInArrow(_forest, kind)
+    while True:
+        met = saved(stars.repartition("a").mapInArrow(_forest, kind))
+        centres = met.groupBy("a").agg(F.min("b").alias("onward"), F.max("b").alias("last")).toDF("b", "onward", "last")
+        moved = saved(met.join(centres, "b", "left").select("a", F.coalesce("onward", "b").alias("b"), F.col("onward").isNotNull().alias("skipped")))
+        if moved.where("skipped").isEmpty() and centres.where("onward <> last").isEmpty():
+            break
+        stars = moved.select("a", "b")
+    found = moved.groupBy("a").agg(F.min("b").alias("component"))
+    return found.unionByName(moved.select(F.col("b").alias("a"), F.col("b").alias("component")).distinct()).toDF("vertex", "component")

@@ -160,10 +160,19 @@ def _filed(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each document and the smallest id under the same key, from one partition of keys."""
-    parts = [[c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches]
-    if parts:
-        _, ids, _, first = _first_of_run(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+    """Pairs of each document and the smallest id under the same key, from rows sorted by both.
+
+    Only the last key and its first id are carried from batch to batch.
+    """
+    last, leader = None, 0
+    for batch in batches:
+        key, ids = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        if not len(key):
+            continue
+        begins = np.concatenate([[key[0] != last], key[1:] != key[:-1]])
+        leads = np.where(begins[0], ids[0], leader), ids[np.flatnonzero(begins[1:]) + 1]
+        first = np.concatenate([[leads[0]], leads[1]])[np.cumsum(begins) - begins[0]]
+        last, leader = key[-1], first[-1]
         stars = _stars(ids, first)
         yield pa.RecordBatch.from_arrays([pa.array(stars[:, 0]), pa.array(stars[:, 1])], ["a", "b"])
 
@@ -256,7 +265,7 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80, id_column:
     leaders = sets.where("n_shingles > 0 and id is not null").groupBy(*name).agg(F.min("id").alias("leader"))
 
     keys = texts.where("id is not null and text is not null").mapInArrow(_filed(n, percent), "key long, id long")
-    families = connected_components(keys.repartition("key").mapInArrow(_meetings, "a long, b long"))
+    families = connected_components(keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_meetings, "a long, b long"))
     members = leaders.groupBy(F.col("leader").alias("id")).agg(F.max("n_shingles").alias("size")).join(families.toDF("id", "family"), "id")
     widths = members.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / PART_ROWS), F.ceil(F.sum("size") / PART_GRAMS)).cast("int").alias("parts"), F.count("*").alias("rows")).where("rows > 1")
     members = saved(members.join(widths, "family").select("id", "family", "parts", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part")))
