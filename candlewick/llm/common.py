@@ -50,13 +50,19 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Write a frame as Parquet under the checkpoint folder and read it back."""
     path = f"{shared_folder(frame.sparkSession)}/{uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run wrote and nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All vertices of some edges, and the smallest vertex that each reaches through them."""
     vertices, ends = np.unique(np.concatenate([a, b]), return_inverse=True)

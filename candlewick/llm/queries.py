@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.chat_format import format_chats
+from candlewick.llm.common import stored
 from candlewick.llm.decontamination import find_contamination
 from candlewick.llm.jaccard_join import ngram_components
 from candlewick.llm.language_id import fit_languages, predict_languages
+from candlewick.llm.line_dedup import drop_repeated_lines
 from candlewick.llm.personal_data import personal_spans, span_list
 from candlewick.llm.piece_encoding import encode_pieces
 from candlewick.llm.quality_rules import judge_quality
 from candlewick.llm.repeated_passages import find_repeated_passages
+from candlewick.llm.token_alignment import align_tokenizers
 from candlewick.llm.token_packing import pack_tokens
 from candlewick.llm.url_filters import judge_urls
+from candlewick.llm.vector_codes import encode_vectors
 from candlewick.sources.tables import read_table
 
 
@@ -92,3 +97,26 @@ def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as token ids in rows of 2,048."""
     return pack_tokens(read_table(spark, root, "documents").select("doc_id", "text"), _piece_model())
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the long lines that a later document repeats and many share."""
+    found = drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding as 16 entries of codebooks with 64 entries each, with its error and its label's."""
+    found = encode_vectors(read_table(spark, root, "embeddings").select("vec_id", "embedding", "label"))
+    rows = stored(found.rows)
+    totals = rows.groupBy(F.col("label").alias("other")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(str(x) for entries in found.codebooks for x in entries.ravel().tolist())
+    digest = F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    return rows.join(totals, rows["label"].eqNullSafe(totals["other"])).select(F.col("id").alias("vec_id"), "code", "error", "label_error", digest)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a SentencePiece model line up in each document."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = align_tokenizers(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer, _piece_model(), with_groups=False)
+    return found.drop("groups").withColumnRenamed("id", "doc_id")
