@@ -118,5 +118,5 @@ def vector_codes(spark: SparkSession, root: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level tokenizer and of a SentencePiece model line up in each document."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    found = align_tokenizers(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer, _piece_model(), with_groups=False)
-    return found.drop("groups").withColumnRenamed("id", "doc_id")
+    found = align_tokenizers(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer, _piece_model())
+    return found.texts.withColumnRenamed("id", "doc_id")

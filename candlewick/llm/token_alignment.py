@@ -18,21 +18,28 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from candlewick.llm.common import ready
+from candlewick.llm.common import ready, stored
 
-KNOWN_PIECES = 300_000
+SPACE = "▁"
+KNOWN_PIECES = 600_000
 KNOWN_CHARS = 30_000_000
 AT_ONCE = 20_000
-COLUMNS = "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, groups string"
+JOINED = 1000
+TEXTS = 1000
+SIZES = ("n_a", "n_b", "links", "first_pair", "unsound")
+WEIGHED = ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+ALIGNED = StructType([*(StructField(name, LongType()) for name in WEIGHED[:5]), StructField("groups_sha256", StringType()), StructField("pairs", BinaryType())])
 _BLANK_THEN_SPACE = re.compile(r"\s |\A | \Z")
 _CUT = re.compile(r"(?<=\S) (?! *\Z)")
 
@@ -52,6 +59,13 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+class AlignedTokens(NamedTuple):
+    """``texts``: a row for each text; ``links``: how often all texts link two ids, ``(a, b, links)``."""
+
+    texts: DataFrame
+    links: DataFrame
+
+
 class Aligner:
     """Remembers the alignment of each piece of text; starts afresh when it knows too many."""
 
@@ -64,53 +78,86 @@ class Aligner:
         names = (self.one.id_to_token(i) for i in range(self.one.get_vocab_size()))
         self.one_bytes = [bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode() for name in names]
         names = map(self.two.id_to_piece, range(self.two.get_piece_size()))
-        self.two_bytes = [bytes([int(name[3:5], 16)]) if self.two.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.two_bytes = [bytes([int(name[3:5], 16)]) if self.two.is_byte(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
+        self.one_size, self.two_size = (np.array([len(b) for b in own]) for own in (self.one_bytes, self.two_bytes))
         self._forget()
 
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
         self.chars = 0
         self.groups: list[str] = []
-        self.pairs: list[np.ndarray] = []
-        self.sizes: list[tuple[int, int, int, bool]] = []
+        self.pairs = np.zeros(0, dtype=np.int64)
+        self.sizes = np.zeros((0, len(SIZES)), dtype=np.int64)
 
-    def places(self, texts: list[str | None]) -> list[list[int]]:
-        """Numbers of each text's pieces, which index ``groups``, ``pairs`` and ``sizes``."""
+    def places(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all texts' pieces, which index ``groups`` and ``sizes``, and how many pieces each text has."""
         if len(self.place) > KNOWN_PIECES or self.chars > KNOWN_CHARS:
             self._forget()
         found = [text_pieces(text) if text else [] for text in texts]
-        fresh = list({piece for pieces in found for piece in pieces if piece not in self.place})
+        fresh = list({piece for pieces in found for piece in pieces}.difference(self.place))
         for low in range(0, len(fresh), AT_ONCE):
             self._learn(fresh[low : low + AT_ONCE])
-        return [[self.place[piece] for piece in pieces] for pieces in found]
+        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return np.fromiter(map(self.place.__getitem__, chain.from_iterable(found)), dtype=np.int64, count=int(counts.sum())), counts
+
+    def _one_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.one.encode_batch([" " + piece for piece in pieces], add_special_tokens=False)
+        return _flat([encoding.ids for encoding in found])
+
+    def _two_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Many pieces take one call: joined by spaces, they make a text with the same tokens."""
+        if not any(piece[-1:].isspace() or not piece or SPACE in piece for piece in pieces):
+            lots = [" ".join(pieces[k : k + JOINED]) for k in range(0, len(pieces), JOINED)]
+            ids = np.concatenate(self.two.encode(lots, return_type="numpy", num_threads=1)).astype(np.int64)
+            ends = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
+            last = np.searchsorted(own := np.cumsum(self.two_size[ids]), ends)
+            if own[-1] == ends[-1] and (own[last] == ends).all():
+                return ids, np.diff(last, prepend=-1)
+        return _flat(self.two.encode(pieces, num_threads=1))
 
     def _learn(self, pieces: list[str]) -> None:
-        ones = self.one.encode_batch([" " + piece for piece in pieces], add_special_tokens=False)
-        twos = self.two.encode(pieces, return_type="proto", num_threads=1)
-        for piece, one, two in zip(pieces, ones, twos, strict=True):
-            whole = (" " + piece).encode()
-            a, b = one.ids, [token.id for token in two.pieces]
-            a_bytes, b_bytes = [self.one_bytes[i] for i in a], [self.two_bytes[i] for i in b]
-            if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-                a, b, a_end, b_end = [], [], [], []
-            elif len(whole) == len(piece) + 1:  # characters of one byte: the spans are exact
-                a_end, b_end = [end for _, end in one.offsets], [token.end + 1 for token in two.pieces]
-            else:
-                a_end, b_end = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-            self._remember(piece, a, b, a_end, b_end)
-
-    def _remember(self, piece: str, a: list[int], b: list[int], a_end: list[int], b_end: list[int]) -> None:
-        at_b = {end: k for k, end in enumerate(b_end)}
-        both = [(k, at_b[end]) for k, end in enumerate(a_end) if end in at_b]
+        plain = [piece for piece in pieces if piece and not piece[-1].isspace() and SPACE not in piece]
+        for some in (plain, list(set(pieces).difference(plain))):
+            if some:
+                self._align(some)
+
+    def _align(self, pieces: list[str]) -> None:
+        """Link the tokens that end at the same byte, for many pieces at once."""
+        (a, a_count), (b, b_count) = self._one_ids(pieces), self._two_ids(pieces)
+        whole = [(" " + piece).encode() for piece in pieces]
+        a_first, b_first = np.cumsum(a_count) - a_count, np.cumsum(b_count) - b_count
+        sound = np.ones(len(pieces), dtype=bool)
+        for ids, first, count, names in ((a, a_first, a_count, self.one_bytes), (b, b_first, b_count, self.two_bytes)):
+            if b"".join([names[i] for i in ids.tolist()]) != b"".join(whole):
+                for k, (low, size) in enumerate(zip(first.tolist(), count.tolist(), strict=True)):
+                    sound[k] &= b"".join([names[i] for i in ids[low : low + size].tolist()]) == whole[k]
+        a, b = a[np.repeat(sound, a_count)], b[np.repeat(sound, b_count)]
+        a_count, b_count = a_count * sound, b_count * sound
+        a_end, b_end = np.cumsum(self.one_size[a]), np.cumsum(self.two_size[b])
+        at = np.searchsorted(b_end, a_end)
+        x = np.flatnonzero(b_end[at] == a_end)
+        y = at[x]
+        links = np.diff(np.searchsorted(x, np.cumsum(a_count)), prepend=0)
+
+        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
         groups, i, j = [], 0, 0
-        for x, y in both:
-            groups.append(",".join(map(str, a[i : x + 1])) + "|" + ",".join(map(str, b[j : y + 1])))
-            i, j = x + 1, y + 1
-        self.place[piece] = len(self.groups)
-        self.chars += len(piece)
-        self.groups.append(";".join(groups))
-        self.pairs.append(np.array([a[x] << 32 | b[y] for x, y in both], dtype=np.int64))
-        self.sizes.append((len(a), len(b), len(groups), not a))
+        for k, m in zip((x + 1).tolist(), (y + 1).tolist(), strict=True):
+            groups.append(f"{a_text[i]}|{b_text[j]}" if k == i + 1 and m == j + 1 else f"{','.join(a_text[i:k])}|{','.join(b_text[j:m])}")
+            i, j = k, m
+        low = 0
+        for piece, size in zip(pieces, links.tolist(), strict=True):
+            self.place[piece] = len(self.groups)
+            self.groups.append(";".join(groups[low : low + size]))
+            low += size
+        self.chars += sum(map(len, pieces))
+        first = len(self.pairs) + np.cumsum(links) - links
+        self.pairs = np.concatenate([self.pairs, a[x] << 32 | b[y]])
+        self.sizes = np.concatenate([self.sizes, np.stack([a_count, b_count, links, first, ~sound], axis=1)])
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
+    return np.fromiter(chain.from_iterable(lists), dtype=np.int64, count=int(counts.sum())), counts
 
 
 @lru_cache(maxsize=1)
@@ -119,66 +166,81 @@ def worker_aligner(tokenizer: str, model: bytes) -> Aligner:
     return Aligner(tokenizer, model)
 
 
-def _aligned(aligner: Aligner, texts: list[str | None]) -> tuple[list[list[int]], np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces of each text, none if the tokens do not give the text back; and the distinct pieces,
-    the id pairs that these link, and which piece each pair is of."""
-    places = [[] if any(aligner.sizes[k][3] for k in set(found)) else found for found in aligner.places(texts)]
-    used = np.unique(np.fromiter((k for found in places for k in found), dtype=np.int64))
-    pairs = [aligner.pairs[k] for k in used.tolist()]
-    return places, used, np.concatenate([np.zeros(0, np.int64), *pairs]), np.repeat(np.arange(len(used)), [len(p) for p in pairs])
+def _per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of consecutive runs of values, as many in each as ``counts`` says."""
+    sums = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, axis=0)])
+    ends = np.cumsum(counts)
+    return sums[ends] - sums[ends - counts]
 
 
-def _linked(tokenizer: str, model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How often the texts of one partition link each pair of ids."""
+def _aligned(tokenizer: str, model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tokens, groups and linked ids of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_aligner(tokenizer, model)
-        total, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            places, used, pairs, owner = _aligned(aligner, batch.column(1).to_pylist())
-            times = np.zeros(len(used), dtype=np.int64)
-            for found in places:
-                np.add.at(times, np.searchsorted(used, found), 1)
-            total, back = np.unique(np.concatenate([total, pairs]), return_inverse=True)
-            summed = np.zeros(len(total), dtype=np.int64)
-            np.add.at(summed, back, np.concatenate([counts, times[owner]]))
-            counts = summed
-        yield pa.RecordBatch.from_arrays([pa.array(total), pa.array(counts)], ["pair", "links"])
+        for whole in batches:
+            for low in range(0, len(whole), TEXTS):
+                batch = whole.slice(low, TEXTS)
+                places, counts = aligner.places(batch.column(1).to_pylist())
+                sound = _per_text(aligner.sizes[places, 4], counts) == 0
+                places, counts = places[np.repeat(sound, counts)], counts * sound
+                sizes = aligner.sizes[places]
+                totals = _per_text(sizes[:, :3], counts)
+                links = sizes[:, 2]
+                pairs = aligner.pairs[np.repeat(sizes[:, 3] - (np.cumsum(links) - links), links) + np.arange(links.sum())]
+                ends = np.concatenate([[0], np.cumsum(totals[:, 2])]) * 8
+                packed = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(pairs)]).cast(pa.binary())
+                groups, at = [], 0
+                for count in counts.tolist():
+                    groups.append(";".join([aligner.groups[k] for k in places[at : at + count].tolist()]))
+                    at += count
+                digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups]
+                columns = [batch.column(0), *(pa.array(totals[:, k]) for k in (0, 1, 2, 2)), pa.array(digests, pa.string()), packed]
+                yield pa.RecordBatch.from_arrays(columns, ALIGNED.names)
 
     return run
 
 
-def _described(tokenizer: str, model: bytes, shared: object, with_groups: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts and groups of each text, given how often all texts link each pair of ids."""
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the texts of one partition link each pair of ids."""
+    total, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        pairs, times = np.unique(_pairs(batch.column(0))[0], return_counts=True)
+        total, back = np.unique(np.concatenate([total, pairs]), return_inverse=True)
+        counts = np.bincount(back, np.concatenate([counts, times]), len(total)).astype(np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(total), pa.array(counts)], ["pair", "links"])
+
+
+def _pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of ids in a column, and how many each row has."""
+    packed = column.to_pylist()
+    return np.frombuffer(b"".join(packed), dtype=np.int64), np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 8
+
+
+def _weighed(shared: object) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add up how often all texts link the ids that a text links."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = worker_aligner(tokenizer, model)
         known, links, best = shared.value
         for batch in batches:
-            places, used, pairs, owner = _aligned(aligner, batch.column(1).to_pylist())
+            pairs, counts = _pairs(batch.column("pairs"))
             at = np.searchsorted(known, pairs)
-            numbers = np.zeros((6, len(used)), dtype=np.int64)
-            numbers[:3] = np.array([aligner.sizes[k][:3] for k in used.tolist()], dtype=np.int64).reshape(-1, 3).T
-            for row, values in ((3, np.ones(len(at), np.int64)), (4, best[at]), (5, links[at])):
-                np.add.at(numbers[row], owner, values)
-            sums = np.array([numbers[:, np.searchsorted(used, found)].sum(axis=1) for found in places]).reshape(-1, 6).T
-            groups = [";".join([aligner.groups[k] for k in found]) for found in places]
-            digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
-            texts = pa.array(groups if with_groups else [None] * len(groups), pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, sums), pa.array(digests, pa.string()), texts], [c.split()[0] for c in COLUMNS.split(", ")])
+            sums = [pa.array(_per_text(values[at], counts)) for values in (best, links)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], *sums, batch.column("groups_sha256")], WEIGHED)
 
     return run
 
 
-def align_tokenizers(docs: DataFrame, tokenizer_path: str, model_path: str, with_groups: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def align_tokenizers(docs: DataFrame, tokenizer_path: str, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> AlignedTokens:
     """Align a byte-level BPE tokenizer (A) with a SentencePiece BPE model (B) on each text.
 
     A encodes the text after a space, B the text itself, to which it adds that space. Where a token of
-    each ends at the same byte, the two are linked, and the text is cut into groups. Returns, for each
-    row of ``docs``, its id; ``n_a`` and ``n_b`` tokens; ``n_groups``; ``n_links``; ``n_best``, the links
-    whose ids are linked most often in all texts among those of their B id (ties included);
-    ``count_sum``, over links, how often all texts link the ids; and the groups, as text like
-    ``a1,a2|b1;a3|b2,b3``, with its digest. ``with_groups=False`` leaves the text out.
+    each ends at the same byte, the two are linked, and the text is cut into groups. ``texts`` has, for
+    each row of ``docs``, its id; ``n_a`` and ``n_b`` tokens; ``n_groups``; ``n_links``; ``n_best``, the
+    links whose ids are linked most often in all texts among those of their B id (ties included);
+    ``count_sum``, over links, how often all texts link the ids; and the digest of the groups, written
+    like ``a1,a2|b1;a3|b2,b3``. ``links`` has how often all texts link each pair of ids, a table that
+    translates one vocabulary into the other.
 
     Texts that are null or empty have no tokens, nor have those that the tokens do not give back,
     such as one that holds the model's own sign for a space. Ids are whole numbers and may repeat.
@@ -190,11 +252,15 @@ def align_tokenizers(docs: DataFrame, tokenizer_path: str, model_path: str, with
     with open(model_path, "rb") as file:
         model = file.read()
     texts = ready(docs).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    links = texts.mapInArrow(_linked(tokenizer, model), "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
+    aligned = stored(texts.mapInArrow(_aligned(tokenizer, model), ALIGNED))
+    links = aligned.select("pairs").mapInArrow(_counted, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
     table = links.toArrow().sort_by("pair")
     known, counts = (table.column(k).to_numpy() for k in (0, 1))
     two, back = np.unique(known & 0xFFFFFFFF, return_inverse=True)
     most = np.zeros(len(two), dtype=np.int64)
     np.maximum.at(most, back, counts)
-    shared = docs.sparkSession.sparkContext.broadcast((known, counts, (counts == most[back]).astype(np.int64)))
-    return texts.mapInArrow(_described(tokenizer, model, shared, with_groups), COLUMNS)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((known, counts, (counts == most[back]).astype(np.int64)))
+    schema = ", ".join(f"{name} {'string' if name == 'groups_sha256' else 'long'}" for name in WEIGHED)
+    pairs = spark.createDataFrame(table).select(F.shiftright("pair", 32).alias("a"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b"), "links")
+    return AlignedTokens(aligned.mapInArrow(_weighed(shared), schema), pairs)
