@@ -74,6 +74,9 @@ def lookback(df: DataFrame, as_of: str, days: int, column: str = "date") -> Data
 
 
 def sort_by_date(df: DataFrame, keys: Sequence[str] = ("asset_id",), descending: bool = False) -> DataFrame:
-    """Order output rows by key and date; meant for the output edge (exports, displays) only."""
+    """Order output rows by date and key; meant for the output edge (exports, displays) only.
+
+    Spark sorts by ranges, so files written from the result continue each other in the order of their names.
+    """
     order = F.col("date").desc() if descending else F.col("date").asc()
-    return df.orderBy(*keys, order)
+    return df.orderBy(order, *keys)

@@ -6,7 +6,7 @@ tables; jobs whose result is approximate, learned or free-form text have none.
 
 from __future__ import annotations
 
-from candlewick.plans import common, feeds, indicators, ledger, macro, market, prices, reports, weekly
+from candlewick.plans import common, context, dashboard, feeds, indicators, ledger, macro, market, prices, reports, upkeep, weekly
 from candlewick.streaming import jobs as streams
 
 REFERENCE_SQL = {
@@ -75,5 +75,11 @@ REFERENCE_SQL = {
     "hourly_candles": (prices.hourly_candles, prices.HOURLY_CANDLES_SQL, ["asset_id", "hour"]),
     "vintage_revisions": (macro.vintage_revisions, macro.VINTAGE_REVISIONS_SQL, ["series_id", "date", "realtime_start"]),
     "stablecoin_supply_changes": (feeds.stablecoin_supply_changes, feeds.STABLECOIN_SUPPLY_CHANGES_SQL, ["asset_id", "date"]),
+    "market_context_as_of": (context.market_context_as_of, context.MARKET_CONTEXT_SQL, ["asset_id", "date"]),
+    "repair_late_indicators": (upkeep.repair_late_indicators, upkeep.REPAIR_LATE_INDICATORS_SQL, ["asset_id", "date"]),
+    "backfill_feeds": (upkeep.backfill_feeds, upkeep.BACKFILL_FEEDS_SQL, ["feed", "series", "date"]),
+    "feed_freshness": (upkeep.feed_freshness, upkeep.FEED_FRESHNESS_SQL, ["feed", "series"]),
+    "dashboard_pages_export": (dashboard.dashboard_pages_export, dashboard.DASHBOARD_PAGES_SQL, ["page", "asset_id", "date", "measure"]),
+    "stream_live_signals": (streams.stream_live_signals, streams.STREAM_LIVE_SIGNALS_SQL, ["asset_id"]),
     "weekly_closes_from_points": (weekly.weekly_closes_from_points, weekly.WEEKLY_CLOSES_FROM_POINTS_SQL, ["asset_id", "week_end"]),
 }

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.scalars import MS_PER_DAY
-from candlewick.operators.daily import MARKET_MEASURES, daily_close
+from candlewick.operators.daily import MARKET_MEASURES, daily_close, within
 from candlewick.session import apply_recommended_conf, warehouse
 from candlewick.sources.tables import read_table
 
@@ -39,24 +39,25 @@ def chart_points(spark: SparkSession, root: str, columns=("asset_id", "ts_ms", *
 _STORED_DAILY: dict[str, DataFrame] = {}
 
 
-def daily_closes(spark: SparkSession, root: str, before: str | None = None) -> DataFrame:
+def daily_closes(spark: SparkSession, root: str, before: str | None = None, since: str | None = None) -> DataFrame:
     """Daily close, market cap and volume per asset from every landed point.
 
-    With ``before``, only closing dates before that day are built, and the
-    equivalent bound on ``ts_ms`` reaches the Parquet scan, so later row groups
+    With ``before`` or ``since``, only closing dates before or from that day are built, and the
+    equivalent bound on ``ts_ms`` reaches the Parquet scan, so other row groups
     are skipped. Inside :func:`reuse_daily_close` the stored table is scanned
     instead, so a refresh aggregates the raw points once for all of its
     derived tables.
     """
     prepare(spark)
     if root in _STORED_DAILY:
-        daily = _STORED_DAILY[root]
+        daily = within(_STORED_DAILY[root], start=since)
         return daily if before is None else daily.where(F.col("date") < F.lit(before).cast("date"))
     points = chart_points(spark, root)
-    if before is not None:
-        # closing date d < before  <=>  ts_ms < (days(before) + 1) * ms per day
-        bound = (F.unix_date(F.lit(before).cast("date")).cast("bigint") + 1) * MS_PER_DAY
-        points = points.where(F.col("ts_ms") < bound)
+    for day, later in ((before, False), (since, True)):
+        if day is not None:
+            # closing date d < day  <=>  ts_ms < (days(day) + 1) * ms per day
+            bound = (F.unix_date(F.lit(day).cast("date")).cast("bigint") + 1) * MS_PER_DAY
+            points = points.where(F.col("ts_ms") >= bound if later else F.col("ts_ms") < bound)
     return daily_close(points)
 
 

@@ -278,6 +278,12 @@ def asset_metric_frame(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def asset_metric_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset and day, the ratio of the newest fetch that has a finite one."""
+    good = asset_metric_frame(spark, root).where(F.col("mvrv").isNotNull() & F.col("date").isNotNull())
+    return latest_by(good, ["asset", "date"], ["fetched_at", "mvrv"], ["mvrv"])
+
+
 def ingest_asset_metric(spark: SparkSession, root: str) -> DataFrame:
     """Daily market-to-realised value ratio per asset; rows without a finite ratio are quarantined."""
     prepare(spark)
@@ -287,9 +293,7 @@ def ingest_asset_metric(spark: SparkSession, root: str) -> DataFrame:
         bad.select(F.lit("asset_metric").alias("feed"), "asset", "time", "CapMVRVCur", "fetched_at"),
         stored_path(spark, root, "quarantine/asset_metric"),
     )
-    good = rows.where(F.col("mvrv").isNotNull() & F.col("date").isNotNull())
-    best = latest_by(good, ["asset", "date"], ["fetched_at", "mvrv"], ["mvrv"])
-    return store(best, spark, root, "asset_metric", ["date"]).select(
+    return store(asset_metric_rows(spark, root), spark, root, "asset_metric", ["date"]).select(
         "asset", "date", "mvrv"
     )
 

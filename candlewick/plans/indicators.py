@@ -90,7 +90,12 @@ def bollinger_table(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 def panel_frame(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     """Indicators over the whole history, kept for the last ``PANEL_DAYS`` closed days with an SMA-10."""
-    full = indicators(series(spark, root, as_of))
+    return panel_of(series(spark, root, as_of), as_of)
+
+
+def panel_of(series_df: DataFrame, as_of: str) -> DataFrame:
+    """The panel of any price series."""
+    full = indicators(series_df)
     end = F.lit(as_of).cast("date")
     window = F.col("date").between(F.date_sub(end, PANEL_DAYS), F.date_sub(end, 1)) & F.col("sma_10").isNotNull()
     return full.where(window).select(*PANEL_COLUMNS)
@@ -131,7 +136,8 @@ def ema_incremental_update(
     """Extend the stored EMA table with days closed since ``old_as_of`` (default: three months earlier).
 
     Only a namespace without the table gets it built, as of ``old_as_of``. After that, each
-    asset's last stored row is its state, and the recursion runs over later days only.
+    asset's last stored row is its state, and the recursion runs over all later days, however
+    long ago the table was last extended.
     Returns the stored rows from ``old_as_of`` on, so a rerun returns the same rows.
     """
     new_as_of = resolve_as_of(spark, new_as_of)
@@ -141,7 +147,7 @@ def ema_incremental_update(
         replace_table(ema_frame(spark, root, old_as_of), path)
     stored = spark.read.parquet(path)
     state = latest_by(stored, KEYS, ["date"], ["date", *EMA_COLUMNS]).withColumnRenamed("date", "_last")
-    later = series(spark, root, new_as_of).where(F.col("date") >= F.lit(old_as_of).cast("date")).select("asset_id", "date", "price")
+    later = series(spark, root, new_as_of).select("asset_id", "date", "price")
     later = later.join(state.select(*KEYS, "_last"), list(KEYS), "left")
     later = later.where(F.col("_last").isNull() | (F.col("date") > F.col("_last"))).drop("_last")
     extended = extend_ema(later, state.drop("_last"), keys=KEYS).select("asset_id", "date", "price", *EMA_COLUMNS)

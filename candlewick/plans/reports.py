@@ -20,7 +20,12 @@ SIGNAL_COLUMNS = ("sma_signal", "ema_signal", "rsi_signal", "macd_signal", "boll
 
 def scored_panel(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     """Every panel row with its seven-row volume average, six family labels and votes."""
-    return with_votes(with_signals(with_volume_average(panel_frame(spark, root, as_of))))
+    return scored_rows(panel_frame(spark, root, as_of))
+
+
+def scored_rows(panel: DataFrame) -> DataFrame:
+    """Any panel's rows with their labels and votes."""
+    return with_votes(with_signals(with_volume_average(panel)))
 
 
 def latest_rows(df: DataFrame) -> DataFrame:
@@ -136,6 +141,10 @@ _VOTES_SQL = """
 SIGNAL_HISTORY_SQL = RECURSIVE_SQL + _VOTES_SQL + (
     "SELECT asset_id, date, bullish, bearish, bullish_pct, sentiment FROM history"
 )
+LATEST_SIGNALS_SQL = RECURSIVE_SQL + _VOTES_SQL + """
+SELECT asset_id, date, price, bullish, bearish, bullish_pct, sentiment
+FROM (SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY date DESC) AS k FROM history) WHERE k = 1
+"""
 INDICATOR_ANALYSIS_SQL = RECURSIVE_SQL + _VOTES_SQL + """
 SELECT asset_id, date, price, sma_signal, ema_signal, rsi_signal, macd_signal, bollinger_signal, volume_signal
 FROM (SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY date DESC) AS k FROM history) WHERE k = 1

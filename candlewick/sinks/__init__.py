@@ -6,12 +6,13 @@ stored table (lineage cut at the write) rather than from the plan that built it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.daily import latest_by
+from candlewick.sources.tables import stored_exists
 
 
 def with_descriptions(df: DataFrame, descriptions: Mapping[str, str]) -> DataFrame:
@@ -125,3 +126,35 @@ def newest_versions(stored: DataFrame, keys: Sequence[str], order: Sequence[str]
     """One row per key: the one with the greatest ``order``, and among those the latest batch's."""
     rest = [c for c in stored.columns if c not in (*keys, VERSION)]
     return latest_by(stored, keys, [*order, VERSION], rest)
+
+
+GONE = "_gone"
+
+
+def current_rows(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest version of each row of a table that :func:`merge_versions` keeps, without removed rows."""
+    return newest_versions(stored, keys).where(~F.col(GONE)).drop(GONE)
+
+
+def merge_versions(rows: DataFrame, path: str, keys: Sequence[str], scope: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Make the stored rows within ``scope`` equal ``rows``, and return the table's current rows.
+
+    Only differences are written, as new versions: rows that are new or have another value,
+    and marks for stored rows that ``rows`` lacks. Rows outside ``scope`` stay as they are, a stop
+    halfway loses nothing, and a repeat writes nothing. ``keys`` include ``date``, by whose month
+    the table is partitioned.
+    """
+    spark = rows.sparkSession
+    measures = [c for c in rows.columns if c not in keys]
+    new = rows.select(*keys, F.struct(*measures).alias("_new"))
+    batch = 0
+    if stored_exists(spark, path):
+        stored = spark.read.parquet(path)
+        batch = stored.agg(F.max(VERSION)).first()[0] + 1
+        old = scope(current_rows(stored, keys)).select(*keys, F.struct(*measures).alias("_old"))
+        new = new.join(old, list(keys), "full_outer").where(~F.col("_new").eqNullSafe(F.col("_old")))
+    changes = new.select(*keys, *[F.col("_new")[c].alias(c) for c in measures], F.col("_new").isNull().alias(GONE))
+    append_versions(changes.withColumn("month", F.trunc("date", "month")), path, batch, "month")
+    if not stored_exists(spark, path):  # no row was ever written
+        return spark.createDataFrame([], rows.schema)
+    return current_rows(spark.read.parquet(path), keys).select(*rows.columns)

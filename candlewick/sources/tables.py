@@ -28,7 +28,8 @@ def stored_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
     except Exception as exc:  # missing folder or no data files yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
+        said = str(exc)
+        if any(x in said for x in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "Unable to infer schema", "does not exist")):
             return False
         raise
     return True

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions import clean_double, closing_date, latest_value, sentiment_ordinal, utc_date
-from candlewick.operators.daily import MARKET_MEASURES, latest_by
+from candlewick.operators.daily import MARKET_MEASURES, latest_by, price_series
 from candlewick.plans.common import DAILY_CLOSE_SQL, POINT_COLUMNS, namespace, prepare
 from candlewick.plans.feeds import (
     GLOBAL_COLUMNS,
@@ -25,9 +25,12 @@ from candlewick.plans.feeds import (
     quarantine_rows,
     sentiment_readings,
 )
+from candlewick.plans.indicators import panel_of
 from candlewick.plans.prices import DEDUPE_CHART_POINTS_SQL
+from candlewick.plans.reports import LATEST_SIGNALS_SQL, latest_rows, scored_rows
+from candlewick.session import resolve_as_of
 from candlewick.sinks import append_versions, by_partition, newest_versions
-from candlewick.sources.payloads import parse_sentiment_payloads, parse_snapshots
+from candlewick.sources.payloads import SNAPSHOT_COLUMNS, parse_sentiment_payloads, parse_snapshots
 from candlewick.sources.tables import stored_exists, table_location
 
 
@@ -47,6 +50,8 @@ def read_feed_stream(spark: SparkSession, root: str, name: str, max_files_per_tr
     return reader.parquet(location)
 
 
+DAY_KEYS = ["asset_id", "date"]
+LIVE_COLUMNS = ("asset_id", "date", "price", "bullish", "bearish", "bullish_pct", "sentiment")
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -66,6 +71,22 @@ def _paths(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
     return f"{base}/streams/{job}", f"{base}/_checkpoints/{job}"
 
 
+def _landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has stored; no rows while it has accepted none."""
+    return spark.read.parquet(path) if stored_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+SNAPSHOT_SCHEMA = "snapshot_id long, date date, " + ", ".join(f"{c} double" for c in SNAPSHOT_COLUMNS)
+DAILY_SCHEMA = "asset_id long, date date, price double, market_cap double, total_volume double, _batch long"
+TRANSACTION_SCHEMA = "chain string, date date, total_transactions long, _batch long"
+SENTIMENT_SCHEMA = (
+    "index_name string, date date, value long, value_classification string, numeric_sentiment long, "
+    "fetched_at timestamp, payload_id long, _batch long"
+)
+POINT_SCHEMA = "asset_id long, ts_ms long, price double, market_cap double, total_volume double, fetched_at timestamp"
+SIGNAL_SCHEMA = "asset_id long, date date, price double, bullish int, bearish int, bullish_pct double, sentiment string, _batch long"
+
+
 def stream_snapshots(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each newly landed global-market snapshot to the date-partitioned history.
 
@@ -91,7 +112,14 @@ def stream_snapshots(spark: SparkSession, root: str, max_files_per_trigger: int
 
     stream = read_feed_stream(spark, root, "market_snapshots", max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
-    return spark.read.parquet(out).select(*GLOBAL_COLUMNS)
+    return _landed(spark, out, SNAPSHOT_SCHEMA).select(*GLOBAL_COLUMNS)
+
+
+def _streamed_closes(points: DataFrame) -> DataFrame:
+    """Daily closes as a streaming aggregate, whose state is the latest valued point of each measure and day."""
+    return points.groupBy("asset_id", closing_date("ts_ms").alias("date")).agg(
+        *[latest_value(clean_double(m), "ts_ms").alias(m) for m in MARKET_MEASURES]
+    )
 
 
 def stream_daily_close(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -106,15 +134,41 @@ def stream_daily_close(spark: SparkSession, root: str, max_files_per_trigger: in
     _use_disk_state(spark)
     out, checkpoint = _paths(spark, root, "daily_close")
     points = read_feed_stream(spark, root, "chart_points", max_files_per_trigger)
-    daily = points.groupBy("asset_id", closing_date("ts_ms").alias("date")).agg(
-        *[latest_value(clean_double(m), "ts_ms").alias(m) for m in MARKET_MEASURES]
-    )
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         append_versions(batch, out, epoch, "date")
 
-    _run(daily.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
-    return newest_versions(spark.read.parquet(out), ["asset_id", "date"]).select("asset_id", "date", *MARKET_MEASURES)
+    _run(_streamed_closes(points).writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    return newest_versions(_landed(spark, out, DAILY_SCHEMA), DAY_KEYS).select("asset_id", "date", *MARKET_MEASURES)
+
+
+def stream_live_signals(spark: SparkSession, root: str, as_of: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep each asset's latest technical signals current while intraday points stream in.
+
+    A micro-batch stores the daily closes that it changed and scores the assets that they
+    belong to again, from all their stored closes: a late point changes the averages behind the
+    latest day just as if it had come in time. Each asset's row is stored as a new
+    version, so a batch that is replayed after a stop ends with the same rows.
+    """
+    prepare(spark)
+    _use_disk_state(spark)
+    as_of = resolve_as_of(spark, as_of)
+    out, checkpoint = _paths(spark, root, f"live_signals/{as_of}")
+    closes = out + "_closes"
+
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        append_versions(batch.withColumn("month", F.trunc("date", "month")), closes, epoch, "month")
+        if not stored_exists(spark, closes):
+            return
+        stored = spark.read.parquet(closes)
+        changed = stored.where(F.col("_batch") == epoch).select("asset_id").distinct()
+        daily = newest_versions(stored.drop("month").join(changed, "asset_id", "left_semi"), DAY_KEYS)
+        scored = scored_rows(panel_of(price_series(daily, as_of), as_of))
+        append_versions(latest_rows(scored).select(*LIVE_COLUMNS), out, epoch, "date")
+
+    points = read_feed_stream(spark, root, "chart_points", max_files_per_trigger)
+    _run(_streamed_closes(points).writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    return newest_versions(_landed(spark, out, SIGNAL_SCHEMA), ["asset_id"]).select(*LIVE_COLUMNS)
 
 
 def stream_daily_transactions(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -139,7 +193,7 @@ def stream_daily_transactions(spark: SparkSession, root: str, max_files_per_trig
         append_versions(batch, out, epoch, "date")
 
     _run(totals.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
-    return newest_versions(spark.read.parquet(out), ["chain", "date"]).select("chain", "date", "total_transactions")
+    return newest_versions(_landed(spark, out, TRANSACTION_SCHEMA), ["chain", "date"]).select("chain", "date", "total_transactions")
 
 
 def stream_sentiment_readings(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -176,7 +230,7 @@ def stream_sentiment_readings(spark: SparkSession, root: str, max_files_per_trig
 
     stream = read_feed_stream(spark, root, "sentiment_payloads", max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
-    return newest_versions(spark.read.parquet(out), keys, order).select(*SENTIMENT_COLUMNS)
+    return newest_versions(_landed(spark, out, SENTIMENT_SCHEMA), keys, order).select(*SENTIMENT_COLUMNS)
 
 
 def stream_point_landing(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -195,12 +249,13 @@ def stream_point_landing(spark: SparkSession, root: str, max_files_per_trigger:
     clean = by_partition(clean, ["point_date"])
     writer = clean.writeStream.format("parquet").option("path", out).partitionBy("point_date").outputMode("append")
     _run(writer, checkpoint)
-    return spark.read.parquet(out).select(*POINT_COLUMNS)
+    return _landed(spark, out, POINT_SCHEMA).select(*POINT_COLUMNS)
 
 
 # --- reference SQL (DuckDB): once all input is processed, each stream equals its batch job -----
 
 STREAM_SNAPSHOTS_SQL = INGEST_GLOBAL_METRICS_SQL
+STREAM_LIVE_SIGNALS_SQL = LATEST_SIGNALS_SQL
 STREAM_DAILY_CLOSE_SQL = DAILY_CLOSE_SQL
 STREAM_SENTIMENT_READINGS_SQL = INGEST_SENTIMENT_INDEX_SQL
 STREAM_POINT_LANDING_SQL = DEDUPE_CHART_POINTS_SQL

@@ -74,5 +74,13 @@ def test_later_ema_update_only_appends(spark, sf0001, fresh_warehouse):
     assert both.where("abs(ema_200 - expected) <= 1e-9 * abs(expected)").count() == full.count()
 
 
+def test_ema_update_after_a_long_pause_leaves_no_gap(spark, sf0001, fresh_warehouse):
+    indicators.ema_incremental_update(spark, sf0001, "2024-03-01", "2024-06-01")
+    got = indicators.ema_incremental_update(spark, sf0001, "2024-09-01", "2025-01-01")
+    full = indicators.ema_frame(spark, sf0001, "2025-01-01").where("date >= '2024-09-01'")
+    both = got.join(full.select("asset_id", "date", F.col("ema_200").alias("expected")), ["asset_id", "date"])
+    assert got.count() == full.count() == both.where("abs(ema_200 - expected) <= 1e-9 * abs(expected)").count() > 0
+
+
 def test_months_before():
     assert [months_before("2025-01-01", 3), months_before("2024-05-31", 3), months_before("2024-12-31", 12)] == ["2024-10-01", "2024-02-29", "2023-12-31"]

@@ -30,6 +30,7 @@ CASES = [
      ["asset_id", "ts_ms", "price", "market_cap", "total_volume", "fetched_at"]),
     ("blocks", jobs.stream_daily_transactions, jobs.STREAM_DAILY_TRANSACTIONS_SQL, ["chain", "date"]),
     ("sentiment_payloads", jobs.stream_sentiment_readings, jobs.STREAM_SENTIMENT_READINGS_SQL, ["index_name", "date"]),
+    ("chart_points", jobs.stream_live_signals, jobs.STREAM_LIVE_SIGNALS_SQL, ["asset_id"]),
     ("market_snapshots", jobs.stream_snapshots, jobs.STREAM_SNAPSHOTS_SQL, ["snapshot_id"]),
 ]
 
@@ -45,3 +46,21 @@ def test_stream_split_restart_rerun(spark, odd, fresh_warehouse, table, job, sql
     first = assert_matches(job(spark, str(root)), str(root), sql, keys)
     # a run with nothing new changes nothing
     assert assert_matches(job(spark, str(root)), str(root), sql, keys) == first
+
+
+@pytest.mark.parametrize("table,job,sql,keys", CASES, ids=[c[1].__name__ for c in CASES])
+def test_an_empty_feed_gives_no_rows(spark, odd, fresh_warehouse, table, job, sql, keys):
+    root = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) / "landing"
+    folder = root / f"{table}.parquet"
+    folder.mkdir(parents=True)
+    pq.write_table(pq.read_table(f"{odd}/{table}.parquet").slice(0, 0), folder / "part-000.parquet")
+    assert assert_matches(job(spark, str(root)), str(root), sql, keys) == 0
+
+
+@pytest.mark.parametrize("job,table", [(jobs.stream_snapshots, "market_snapshots"), (jobs.stream_sentiment_readings, "sentiment_payloads")])
+def test_a_feed_with_only_broken_bodies_gives_no_rows(spark, odd, fresh_warehouse, job, table):
+    root = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rows = pq.read_table(f"{odd}/{table}.parquet").slice(0, 5)
+    broken = rows.set_column(rows.schema.get_field_index("body"), "body", [["{cut off"] * len(rows)])  # made up for the test
+    pq.write_table(broken, root / f"{table}.parquet")
+    assert job(spark, str(root)).count() == 0
