@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -30,25 +29,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from candlewick.llm.common import ready, stored
+from candlewick.llm.piece_cuts import flattened, gathered, is_plain, piece_ids, run_sums, text_pieces, token_bytes
 
-SPACE = "▁"
-KNOWN_PIECES = 600_000
+KNOWN_PIECES = 200_000
 KNOWN_CHARS = 30_000_000
-AT_ONCE = 20_000
-JOINED = 1000
+AT_ONCE = 5000
 TEXTS = 1000
 SIZES = ("n_a", "n_b", "links", "first_pair", "unsound")
 WEIGHED = ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 ALIGNED = StructType([*(StructField(name, LongType()) for name in WEIGHED[:5]), StructField("groups_sha256", StringType()), StructField("pairs", BinaryType())])
-_BLANK_THEN_SPACE = re.compile(r"\s |\A | \Z")
-_CUT = re.compile(r"(?<=\S) (?! *\Z)")
-
-
-def text_pieces(text: str) -> list[str]:
-    """Cut a text before each space that follows a word; the pieces come without that space."""
-    return _CUT.split(text) if _BLANK_THEN_SPACE.search(text) else text.split(" ")
-
-
 def byte_letters() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for.
 
@@ -77,8 +66,7 @@ class Aligner:
         letters = byte_letters()
         names = (self.one.id_to_token(i) for i in range(self.one.get_vocab_size()))
         self.one_bytes = [bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode() for name in names]
-        names = map(self.two.id_to_piece, range(self.two.get_piece_size()))
-        self.two_bytes = [bytes([int(name[3:5], 16)]) if self.two.is_byte(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
+        self.two_bytes = token_bytes(self.two)
         self.one_size, self.two_size = (np.array([len(b) for b in own]) for own in (self.one_bytes, self.two_bytes))
         self._forget()
 
@@ -102,28 +90,18 @@ class Aligner:
 
     def _one_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = self.one.encode_batch([" " + piece for piece in pieces], add_special_tokens=False)
-        return _flat([encoding.ids for encoding in found])
-
-    def _two_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Many pieces take one call: joined by spaces, they make a text with the same tokens."""
-        if not any(piece[-1:].isspace() or not piece or SPACE in piece for piece in pieces):
-            lots = [" ".join(pieces[k : k + JOINED]) for k in range(0, len(pieces), JOINED)]
-            ids = np.concatenate(self.two.encode(lots, return_type="numpy", num_threads=1)).astype(np.int64)
-            ends = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
-            last = np.searchsorted(own := np.cumsum(self.two_size[ids]), ends)
-            if own[-1] == ends[-1] and (own[last] == ends).all():
-                return ids, np.diff(last, prepend=-1)
-        return _flat(self.two.encode(pieces, num_threads=1))
+        return flattened([encoding.ids for encoding in found])
 
     def _learn(self, pieces: list[str]) -> None:
-        plain = [piece for piece in pieces if piece and not piece[-1].isspace() and SPACE not in piece]
-        for some in (plain, list(set(pieces).difference(plain))):
-            if some:
-                self._align(some)
+        plain = [piece for piece in pieces if is_plain(piece)]
+        if plain:
+            self._align(plain, *piece_ids(self.two, self.two_size, plain))
+        if odd := list(set(pieces).difference(plain)):
+            self._align(odd, *flattened(self.two.encode(odd, num_threads=1)))
 
-    def _align(self, pieces: list[str]) -> None:
+    def _align(self, pieces: list[str], b: np.ndarray, b_count: np.ndarray) -> None:
         """Link the tokens that end at the same byte, for many pieces at once."""
-        (a, a_count), (b, b_count) = self._one_ids(pieces), self._two_ids(pieces)
+        a, a_count = self._one_ids(pieces)
         whole = [(" " + piece).encode() for piece in pieces]
         a_first, b_first = np.cumsum(a_count) - a_count, np.cumsum(b_count) - b_count
         sound = np.ones(len(pieces), dtype=bool)
@@ -155,24 +133,12 @@ class Aligner:
         self.sizes = np.concatenate([self.sizes, np.stack([a_count, b_count, links, first, ~sound], axis=1)])
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
-    return np.fromiter(chain.from_iterable(lists), dtype=np.int64, count=int(counts.sum())), counts
-
-
 @lru_cache(maxsize=1)
 def worker_aligner(tokenizer: str, model: bytes) -> Aligner:
     """What a worker has learnt stays with it from task to task."""
     return Aligner(tokenizer, model)
 
 
-def _per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Sums of consecutive runs of values, as many in each as ``counts`` says."""
-    sums = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, axis=0)])
-    ends = np.cumsum(counts)
-    return sums[ends] - sums[ends - counts]
-
-
 def _aligned(tokenizer: str, model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Tokens, groups and linked ids of each text."""
 
@@ -182,12 +148,12 @@ def _aligned(tokenizer: str, model: bytes) -> Callable[[Iterator[pa.RecordBatch]
             for low in range(0, len(whole), TEXTS):
                 batch = whole.slice(low, TEXTS)
                 places, counts = aligner.places(batch.column(1).to_pylist())
-                sound = _per_text(aligner.sizes[places, 4], counts) == 0
+                sound = run_sums(aligner.sizes[places, 4], counts) == 0
                 places, counts = places[np.repeat(sound, counts)], counts * sound
                 sizes = aligner.sizes[places]
-                totals = _per_text(sizes[:, :3], counts)
+                totals = run_sums(sizes[:, :3], counts)
                 links = sizes[:, 2]
-                pairs = aligner.pairs[np.repeat(sizes[:, 3] - (np.cumsum(links) - links), links) + np.arange(links.sum())]
+                pairs = gathered(aligner.pairs, sizes[:, 3], links)
                 ends = np.concatenate([[0], np.cumsum(totals[:, 2])]) * 8
                 packed = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(pairs)]).cast(pa.binary())
                 groups, at = [], 0
@@ -225,7 +191,7 @@ def _weighed(shared: object) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         for batch in batches:
             pairs, counts = _pairs(batch.column("pairs"))
             at = np.searchsorted(known, pairs)
-            sums = [pa.array(_per_text(values[at], counts)) for values in (best, links)]
+            sums = [pa.array(run_sums(values[at], counts)) for values in (best, links)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], *sums, batch.column("groups_sha256")], WEIGHED)
 
     return run

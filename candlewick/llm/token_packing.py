@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from candlewick.llm.common import ready
+from candlewick.llm.piece_cuts import flattened, gathered, is_plain, piece_ids, run_sums, text_pieces, token_bytes
 
-LOT = 1000
+LOT = 5000
 SCHEMA = "input_ids binary, position_ids binary, cu_seqlens array<int>, segments array<struct<id: long, start: long, length: int>>, n_tokens int"
 
 
@@ -72,24 +73,31 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, int
 
 
 @lru_cache(maxsize=2)
-def worker_processor(model: bytes) -> SentencePieceProcessor:
-    """Loaded models stay in their worker from task to task."""
-    return SentencePieceProcessor(model_proto=model)
+def worker_processor(model: bytes) -> tuple[SentencePieceProcessor, np.ndarray]:
+    """Loaded models, with the bytes in each of their ids, stay in their worker from task to task."""
+    processor = SentencePieceProcessor(model_proto=model)
+    return processor, np.array([len(b) for b in token_bytes(processor)])
 
 
-def token_ids(processor: SentencePieceProcessor, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in one array, and how many each text has."""
-    found = processor.encode(texts, num_threads=1)
-    counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-    return np.fromiter(chain.from_iterable(found), dtype="<u2", count=int(counts.sum())), counts
+def token_ids(processor: SentencePieceProcessor, sizes: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in one array, and how many each text has. Each distinct piece of text is encoded once."""
+    found = [text_pieces(text) if text else [] for text in texts]
+    distinct = set(chain.from_iterable(found))
+    odd = [piece for piece in distinct if not is_plain(piece)]
+    plain = list(distinct.difference(odd))
+    place = dict(zip(odd + plain, range(len(distinct)), strict=True))
+    (odd_ids, odd_counts), (ids, counts) = flattened(processor.encode(odd, num_threads=1)), piece_ids(processor, sizes, plain)
+    ids, counts = np.concatenate([odd_ids, ids]), np.concatenate([odd_counts, counts])
+    at, per_text = np.fromiter(map(place.__getitem__, chain.from_iterable(found)), dtype=np.int64), np.array([len(pieces) for pieces in found], dtype=np.int64)
+    return gathered(ids, (np.cumsum(counts) - counts)[at], counts[at]).astype("<u2"), run_sums(counts[at], per_text)
 
 
 def _packed(model: bytes, size: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = worker_processor(model)
+        processor, sizes = worker_processor(model)
         for batch in batches:
             owners, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            found = [token_ids(processor, texts[k : k + LOT]) for k in range(0, len(texts), LOT)]
+            found = [token_ids(processor, sizes, texts[k : k + LOT]) for k in range(0, len(texts), LOT)]
             if not found:
                 continue
             ids, counts = (np.concatenate(part) for part in zip(*found, strict=True))
@@ -129,7 +137,8 @@ def pack_tokens(docs: DataFrame, model_path: str, size: int = 2048, end_id: int
     and ``n_tokens``. Positions count from 0 in each segment. A document ends with
     ``end_id``; one longer than ``size`` goes on in further segments. Null and empty
     texts have no segment. Documents are packed with those of their batch, so
-    nothing is shuffled. The model may have up to 65,536 pieces.
+    nothing is shuffled. The model may have up to 65,536 pieces, must keep texts
+    as they are (no normalisation), and hold no piece with a space behind another character.
     """
     with open(model_path, "rb") as file:
         model = file.read()
