@@ -55,6 +55,11 @@ def _family_kernel(order: str, value: str, spans: Sequence[int], macd: bool, rsi
     return kernel
 
 
+def ema_kernel(order: str, value: str, spans: Sequence[int]):
+    """Sorts one series by ``order`` and adds its averages, for kernels that go on from them."""
+    return _family_kernel(order, value, spans, macd=False, rsi=False)
+
+
 def ema_family(
     series: DataFrame,
     keys: Sequence[str] = ("asset_id",),

@@ -6,7 +6,7 @@ tables; jobs whose result is approximate, learned or free-form text have none.
 
 from __future__ import annotations
 
-from candlewick.plans import common, context, dashboard, feeds, indicators, ledger, macro, market, prices, reports, upkeep, weekly
+from candlewick.plans import common, context, dashboard, feeds, indicators, ledger, macro, market, prices, reports, research, upkeep, weekly
 from candlewick.streaming import jobs as streams
 
 REFERENCE_SQL = {
@@ -80,6 +80,8 @@ REFERENCE_SQL = {
     "backfill_feeds": (upkeep.backfill_feeds, upkeep.BACKFILL_FEEDS_SQL, ["feed", "series", "date"]),
     "feed_freshness": (upkeep.feed_freshness, upkeep.FEED_FRESHNESS_SQL, ["feed", "series"]),
     "dashboard_pages_export": (dashboard.dashboard_pages_export, dashboard.DASHBOARD_PAGES_SQL, ["page", "asset_id", "date", "measure"]),
+    "crossover_strategy_sweep": (research.crossover_strategy_sweep, research.CROSSOVER_SWEEP_SQL, ["asset_id", "fast", "slow"]),
+    "feed_lead_lag": (research.feed_lead_lag, research.FEED_LEAD_LAG_SQL, ["asset_id", "factor", "lag_days"]),
     "stream_live_signals": (streams.stream_live_signals, streams.STREAM_LIVE_SIGNALS_SQL, ["asset_id"]),
     "weekly_closes_from_points": (weekly.weekly_closes_from_points, weekly.WEEKLY_CLOSES_FROM_POINTS_SQL, ["asset_id", "week_end"]),
 }

@@ -84,6 +84,13 @@ FROM (SELECT DISTINCT block_hash, chain, {_UTC_DAY} AS day, transaction_count
 GROUP BY chain, day
 """
 
+BLOCK_TOTALS_SQL = """
+SELECT chain, CAST(DATE '1970-01-01' + CAST(floor(epoch_us(timestamp) / 86400000000) AS INTEGER) AS DATE) AS date,
+       sum(transaction_count) AS total_transactions
+FROM (SELECT DISTINCT block_hash, chain, timestamp, transaction_count FROM blocks)
+GROUP BY 1, 2
+"""
+
 BLOCK_REORGS_SQL = """
 SELECT chain, number, count(*) AS blocks, first(block_hash ORDER BY ts, block_hash) AS first_hash
 FROM (SELECT chain, number, block_hash, min(timestamp) AS ts FROM blocks GROUP BY chain, number, block_hash)

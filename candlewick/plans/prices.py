@@ -103,6 +103,15 @@ def approx_volume_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
     )
 
 
+def daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """``daily_return`` of each asset's price against the calendar day before, where both have one."""
+    daily = daily_closes(spark, root).where(F.col("price").isNotNull()).select("asset_id", "date", "price")
+    w = series_window(["asset_id"])
+    ret = daily.withColumns({"prev_price": F.lag("price").over(w), "prev_date": F.lag("date").over(w)})
+    ret = ret.where((F.datediff("date", "prev_date") == 1) & (F.col("prev_price") != 0))
+    return ret.withColumn("daily_return", F.col("price") / F.col("prev_price") - 1)
+
+
 def daily_top_movers(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ``top`` assets by one-day price gain on each day (ties: smaller asset_id).
 
@@ -110,11 +119,7 @@ def daily_top_movers(spark: SparkSession, root: str, top: int = 10) -> DataFrame
     ranking is a window limit, which Spark trims to ``top`` rows per day before
     the shuffle.
     """
-    daily = daily_closes(spark, root).where(F.col("price").isNotNull()).select("asset_id", "date", "price")
-    w = series_window(["asset_id"])
-    ret = daily.withColumns({"prev_price": F.lag("price").over(w), "prev_date": F.lag("date").over(w)})
-    ret = ret.where((F.datediff("date", "prev_date") == 1) & (F.col("prev_price") != 0))
-    ret = ret.withColumn("daily_return", F.col("price") / F.col("prev_price") - 1)
+    ret = daily_returns(spark, root)
     rank = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("daily_return"), F.asc("asset_id")))
     return ret.withColumn("rank", rank).where(F.col("rank") <= top).select(
         "date", F.col("rank").cast("int").alias("rank"), "asset_id", "daily_return"

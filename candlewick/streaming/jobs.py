@@ -26,6 +26,7 @@ from candlewick.plans.feeds import (
     sentiment_readings,
 )
 from candlewick.plans.indicators import panel_of
+from candlewick.plans.ledger import BLOCK_TOTALS_SQL
 from candlewick.plans.prices import DEDUPE_CHART_POINTS_SQL
 from candlewick.plans.reports import LATEST_SIGNALS_SQL, latest_rows, scored_rows
 from candlewick.session import resolve_as_of
@@ -259,9 +260,4 @@ STREAM_LIVE_SIGNALS_SQL = LATEST_SIGNALS_SQL
 STREAM_DAILY_CLOSE_SQL = DAILY_CLOSE_SQL
 STREAM_SENTIMENT_READINGS_SQL = INGEST_SENTIMENT_INDEX_SQL
 STREAM_POINT_LANDING_SQL = DEDUPE_CHART_POINTS_SQL
-STREAM_DAILY_TRANSACTIONS_SQL = """
-SELECT chain, CAST(DATE '1970-01-01' + CAST(floor(epoch_us(timestamp) / 86400000000) AS INTEGER) AS DATE) AS date,
-       sum(transaction_count) AS total_transactions
-FROM (SELECT DISTINCT block_hash, chain, timestamp, transaction_count FROM blocks)
-GROUP BY 1, 2
-"""
+STREAM_DAILY_TRANSACTIONS_SQL = BLOCK_TOTALS_SQL
