@@ -22,7 +22,8 @@ from candlewick.functions import (
 )
 from candlewick.operators.daily import latest_by
 from candlewick.plans.common import prepare, sql_closing_date, sql_latest, store, stored_path
-from candlewick.sinks import append_table, replace_partitions, replace_table, with_descriptions
+from candlewick.session import checkpoint_dir
+from candlewick.sinks import append_table, replace_table, with_descriptions
 from candlewick.sources.payloads import (
     CHART_ARRAYS,
     SNAPSHOT_COLUMNS,
@@ -65,9 +66,12 @@ def quarantine_rows(rejected: DataFrame, feed: str, id_col: str) -> DataFrame:
 
 # --- market charts -----------------------------------------------------------
 
-def chart_payloads(spark: SparkSession, root: str, arrays=CHART_ARRAYS) -> DataFrame:
-    payloads = read_table(spark, root, "chart_payloads", ["payload_id", "asset_id", "fetched_at", "body"])
-    return parse_chart_payloads(payloads, arrays)
+def raw_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "chart_payloads", ["payload_id", "asset_id", "fetched_at", "body"])
+
+
+def chart_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return parse_chart_payloads(raw_payloads(spark, root))
 
 
 def daily_from_payload_points(points: DataFrame, arrays=CHART_ARRAYS, keys=("asset_id",)) -> DataFrame:
@@ -112,9 +116,9 @@ def stablecoin_ids(spark: SparkSession, root: str) -> DataFrame:
 def ingest_stablecoin(spark: SparkSession, root: str) -> DataFrame:
     """The market-chart ingest for stablecoins: market cap and volume only; prices are not needed."""
     prepare(spark)
-    parsed = chart_payloads(spark, root, STABLECOIN_ARRAYS)
-    flagged = parsed.join(stablecoin_ids(spark, root).withColumn("_stable", F.lit(True)), "asset_id", "left")
-    parsed = flagged.where(F.col("_stable") | (F.col("asset_id") == 3)).drop("_stable")
+    flagged = raw_payloads(spark, root).join(stablecoin_ids(spark, root).withColumn("_stable", F.lit(True)), "asset_id", "left")
+    # other assets' bodies are dropped before anything is parsed
+    parsed = parse_chart_payloads(flagged.where(F.col("_stable") | (F.col("asset_id") == 3)).drop("_stable"), STABLECOIN_ARRAYS)
     replace_table(
         quarantine_rows(parsed.where(F.col("reason").isNotNull()), "chart", "payload_id"),
         stored_path(spark, root, "quarantine/stablecoin"),
@@ -155,35 +159,27 @@ def payload_history_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def merge_history(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert by (asset_id, date): the row from the later fetch replaces the other entirely."""
-    rows = incoming if stored is None else stored.select(*HISTORY_COLUMNS).unionByName(incoming.select(*HISTORY_COLUMNS))
-    return latest_by(rows, ["asset_id", "date"], ["source_fetched_at", "source_payload_id"], list(HISTORY_COLUMNS[2:])).select(
-        *HISTORY_COLUMNS
-    )
-
-
 def price_history_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge all market-chart payloads into one daily history; a later fetch overwrites a day.
 
-    Only the date partitions the payloads touch are read, merged and rewritten
-    (dynamic overwrite); the merged rows are checkpointed first, because they are
-    computed from the partitions being replaced. Rerunning the same payloads
-    changes nothing.
+    A day that comes from a later fetch than the stored one is appended as a new version, and
+    readers take the latest fetch. Nothing stored is rewritten, so a stop halfway loses no row,
+    and rerunning the same payloads writes nothing. Only the months that the payloads
+    touch are compared.
     """
     prepare(spark)
-    path = stored_path(spark, root, "price_history")
-    incoming = payload_history_rows(chart_payloads(spark, root))
+    path = stored_path(spark, root, "price_versions")
+    keys, source = ["asset_id", "date"], ["source_fetched_at", "source_payload_id"]
+    incoming = payload_history_rows(chart_payloads(spark, root)).withColumn("month", F.trunc("date", "month"))
     if stored_exists(spark, path):
-        # the incoming rows feed both the partition filter and the merge
-        incoming = incoming.checkpoint(eager=True)
-        stored = spark.read.parquet(path)
-        touched = stored.join(incoming.select("date").distinct(), "date", "left_semi")
-        merged = merge_history(touched, incoming).checkpoint(eager=True)
-        replace_partitions(merged, path, ["date"])
-        return spark.read.parquet(path).select(*HISTORY_COLUMNS[:-1])
-    # first load: incoming is already one row per asset and date
-    return replace_table(incoming, path, ["date"]).select(*HISTORY_COLUMNS[:-1])
+        checkpoint_dir(spark)
+        incoming = incoming.checkpoint()
+        touched = spark.read.parquet(path).join(incoming.select("month").distinct(), "month", "left_semi")
+        known = touched.groupBy(*keys).agg(F.max(F.struct(*source)).alias("_known"))
+        newer = F.col("_known").isNull() | (F.struct(*source) > F.col("_known"))
+        incoming = incoming.join(known, keys, "left").where(newer).drop("_known")
+    history = append_table(incoming, path, ["month"])
+    return latest_by(history, keys, source, list(HISTORY_COLUMNS[2:])).select(*HISTORY_COLUMNS[:-1])
 
 
 # --- global-market snapshots -------------------------------------------------

@@ -12,7 +12,7 @@ from candlewick.operators.windows import following, previous
 from candlewick.plans.common import stored_path
 from candlewick.plans.indicators import RECURSIVE_SQL, panel_frame, with_volume_average
 from candlewick.session import resolve_as_of
-from candlewick.sinks import append_text
+from candlewick.sinks import append_table
 from candlewick.sources.tables import read_table
 
 SIGNAL_COLUMNS = ("sma_signal", "ema_signal", "rsi_signal", "macd_signal", "bollinger_signal", "volume_signal")
@@ -89,13 +89,16 @@ def indicator_report_text(spark: SparkSession, root: str, as_of: str | None = No
 
 
 def report_log_append(spark: SparkSession, root: str, as_of: str | None = None, run_time: str | None = None) -> DataFrame:
-    """Append this run's reports, stamped with the run time, to the text log; returns the whole log."""
+    """Append this run's reports, stamped with the run time, to the log; returns the whole log as lines of text.
+
+    The log holds one entry per run and asset, written by all tasks, and is put in the order of
+    both when it is read.
+    """
     run_time = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     rows = analysed(spark, root, resolve_as_of(spark, as_of))
-    entries = rows.orderBy("asset_id").select(report_log_entry(F.coalesce("title", F.lit("Asset")), F.lit(run_time)).alias("value"))
-    path = stored_path(spark, root, "report_log")
-    append_text(entries.coalesce(1), path)
-    return spark.read.text(path)
+    entry = report_log_entry(F.coalesce("title", F.lit("Asset")), F.lit(run_time))
+    log = append_table(rows.select(F.lit(run_time).alias("run_time"), "asset_id", entry.alias("entry")), stored_path(spark, root, "report_entries"))
+    return log.orderBy("run_time", "asset_id").select(F.explode(F.split("entry", "\n")).alias("value"))
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

@@ -76,12 +76,6 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     return _read_back(df, path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions present in ``df`` (dynamic overwrite); other partitions stay."""
-    _writer(by_partition(df, partition_by), partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
-    return _read_back(df, path)
-
-
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, rebalance: bool = False) -> DataFrame:
     """Append rows to the table, creating it on first use."""
     out = by_partition(df, partition_by, rebalance) if partition_by else df
@@ -104,11 +98,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def append_text(lines: DataFrame, path: str) -> None:
-    """Append a one-column string DataFrame to a text log (one file per run)."""
-    lines.write.mode("append").text(path)
-
-
 VERSION = "_batch"
 
 

@@ -55,6 +55,9 @@ def test_report_log_keeps_earlier_runs(spark, sf0001, fresh_warehouse):
     first = reports.report_log_append(spark, sf0001, run_time="2025-01-01 09:00:00").count()
     log = reports.report_log_append(spark, sf0001, run_time="2025-01-02 09:00:00")
     assert log.count() == 2 * first
+    titles = [r["value"] for r in log.collect() if r["value"].startswith(("Analysis Date: ", "SUMMARY: "))]
+    assert [t.split(":")[0] for t in titles] == ["Analysis Date", "SUMMARY"] * (len(titles) // 2)
+    assert titles[::2] == sorted(titles[::2])
     stamps = {r["value"] for r in log.where(F.col("value").startswith("Analysis Date: ")).collect()}
     assert stamps == {"Analysis Date: 2025-01-01 09:00:00", "Analysis Date: 2025-01-02 09:00:00"}
 

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import subprocess
 import sys
 import tempfile
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from candlewick.plans import indicators, prices
+from candlewick.plans.common import stored_path
+from candlewick.plans.feeds import price_history_upsert
 from candlewick.session import months_before
 from candlewick.sinks import append_table, append_versions, newest_versions
 
@@ -84,3 +91,26 @@ def test_ema_update_after_a_long_pause_leaves_no_gap(spark, sf0001, fresh_wareho
 
 def test_months_before():
     assert [months_before("2025-01-01", 3), months_before("2024-05-31", 3), months_before("2024-12-31", 12)] == ["2024-10-01", "2024-02-29", "2023-12-31"]
+
+
+def test_a_later_fetch_replaces_its_days_only(spark, fresh_warehouse):
+    root = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) / "landing"
+    (root / "chart_payloads.parquet").mkdir(parents=True)
+    days = [int(dt.datetime(2024, 2, d, tzinfo=dt.UTC).timestamp()) * 1000 for d in (1, 2, 3)]
+
+    def land(payload: int, fetched: int, points: list[tuple[int, float | None]]):
+        array = [[ms, v] for ms, v in points]
+        body = json.dumps(dict.fromkeys(("prices", "market_caps", "total_volumes"), array))
+        row = {"payload_id": payload, "asset_id": 1, "symbol": "x", "days": 1, "fetched_at": dt.datetime(2024, 3, fetched, tzinfo=dt.UTC), "body": body}
+        schema = pa.schema([("payload_id", pa.int64()), ("asset_id", pa.int64()), ("symbol", pa.string()), ("days", pa.int32()), ("fetched_at", pa.timestamp("us", "UTC")), ("body", pa.string())])
+        pq.write_table(pa.Table.from_pylist([row], schema), root / "chart_payloads.parquet" / f"{payload}.parquet")
+        spark.catalog.clearCache()
+        return [(str(r.date), r.price, r.source_payload_id) for r in price_history_upsert(spark, str(root)).orderBy("date").collect()]
+
+    assert land(1, 5, [(days[0], 1.0), (days[1], 2.0)]) == [("2024-01-31", 1.0, 1), ("2024-02-01", 2.0, 1)]
+    merged = [("2024-01-31", 1.0, 1), ("2024-02-01", None, 2), ("2024-02-02", 3.0, 2)]
+    assert land(2, 6, [(days[1], None), (days[2], 3.0)]) == merged
+    # an older fetch that comes late changes nothing, and writes nothing
+    files = len(spark.read.parquet(stored_path(spark, str(root), "price_versions")).inputFiles())
+    assert land(3, 4, [(days[0], 9.0), (days[1], 9.0)]) == merged
+    assert len(spark.read.parquet(stored_path(spark, str(root), "price_versions")).inputFiles()) == files
