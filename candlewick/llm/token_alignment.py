@@ -31,13 +31,15 @@ from tokenizers import Tokenizer
 from candlewick.llm.common import ready, stored
 from candlewick.llm.piece_cuts import flattened, gathered, is_plain, piece_ids, run_sums, text_pieces, token_bytes
 
-KNOWN_PIECES = 60_000
+KNOWN_PIECES = 250_000
 KNOWN_CHARS = 30_000_000
 AT_ONCE = 2000
 TEXTS = 250
 SIZES = ("n_a", "n_b", "links", "first_pair", "unsound")
 WEIGHED = ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 ALIGNED = StructType([*(StructField(name, LongType()) for name in WEIGHED[:5]), StructField("groups_sha256", StringType()), StructField("pairs", BinaryType())])
+
+
 def byte_letters() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for.
 
