@@ -35,6 +35,7 @@ KNOWN_PIECES = 250_000
 KNOWN_CHARS = 30_000_000
 AT_ONCE = 2000
 TEXTS = 250
+WEIGHED_TEXTS = 1000
 SIZES = ("n_a", "n_b", "links", "first_pair", "unsound")
 WEIGHED = ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 ALIGNED = StructType([*(StructField(name, LongType()) for name in WEIGHED[:5]), StructField("groups_sha256", StringType()), StructField("pairs", BinaryType())])
@@ -169,10 +170,18 @@ def _aligned(tokenizer: str, model: bytes) -> Callable[[Iterator[pa.RecordBatch]
     return run
 
 
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer texts at a time, because the arrays made from their links are many times as large."""
+    for batch in batches:
+        for low in range(0, len(batch), WEIGHED_TEXTS):
+            yield batch.slice(low, WEIGHED_TEXTS)
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often the texts of one partition link each pair of ids."""
+    worker_aligner.cache_clear()  # all texts are aligned by now
     total, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
+    for batch in _lots(batches):
         pairs, times = np.unique(_pairs(batch.column(0))[0], return_counts=True)
         total, back = np.unique(np.concatenate([total, pairs]), return_inverse=True)
         counts = np.bincount(back, np.concatenate([counts, times]), len(total)).astype(np.int64)
@@ -189,8 +198,9 @@ def _weighed(shared: object) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     """Add up how often all texts link the ids that a text links."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_aligner.cache_clear()
         known, links, best = shared.value
-        for batch in batches:
+        for batch in _lots(batches):
             pairs, counts = _pairs(batch.column("pairs"))
             at = np.searchsorted(known, pairs)
             sums = [pa.array(run_sums(values[at], counts)) for values in (best, links)]
