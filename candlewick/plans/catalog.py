@@ -81,6 +81,7 @@ REFERENCE_SQL = {
     "feed_freshness": (upkeep.feed_freshness, upkeep.FEED_FRESHNESS_SQL, ["feed", "series"]),
     "dashboard_pages_export": (dashboard.dashboard_pages_export, dashboard.DASHBOARD_PAGES_SQL, ["page", "asset_id", "date", "measure"]),
     "crossover_strategy_sweep": (research.crossover_strategy_sweep, research.CROSSOVER_SWEEP_SQL, ["asset_id", "fast", "slow"]),
+    "compact_price_versions": (upkeep.compact_price_versions, upkeep.PRICE_VERSIONS_SQL, ["asset_id", "date", "known_on"]),
     "feed_lead_lag": (research.feed_lead_lag, research.FEED_LEAD_LAG_SQL, ["asset_id", "factor", "lag_days"]),
     "stream_live_signals": (streams.stream_live_signals, streams.STREAM_LIVE_SIGNALS_SQL, ["asset_id"]),
     "weekly_closes_from_points": (weekly.weekly_closes_from_points, weekly.WEEKLY_CLOSES_FROM_POINTS_SQL, ["asset_id", "week_end"]),

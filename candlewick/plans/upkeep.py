@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.daily import daily_close, price_series, within
-from candlewick.plans.common import DAILY_CLOSE_SQL, SQL_AS_OF, chart_points, daily_closes, prepare, stored_path
+from candlewick.functions import clean_double, closing_date, utc_date
+from candlewick.operators.daily import MARKET_MEASURES, daily_close, price_series, within
+from candlewick.plans.common import DAILY_CLOSE_SQL, POINT_COLUMNS, SQL_AS_OF, chart_points, daily_closes, prepare, sql_closing_date, sql_latest, stored_path
 from candlewick.plans.feeds import (
     INGEST_ASSET_METRIC_SQL,
     INGEST_DAILY_CLOSES_SQL,
@@ -23,13 +24,14 @@ from candlewick.plans.feeds import (
     sentiment_readings,
 )
 from candlewick.plans.indicators import BAND_COLUMNS, EMA_COLUMNS, MACD_COLUMNS, RECURSIVE_SQL, SMA_COLUMNS, indicators, series
-from candlewick.session import resolve_as_of
-from candlewick.sinks import current_rows, merge_versions
+from candlewick.session import months_before, resolve_as_of
+from candlewick.sinks import compact_versions, current_copy, current_rows, merge_versions
 from candlewick.sources.tables import stored_exists
 
 DAY_KEYS = ("asset_id", "date")
 INDICATOR_COLUMNS = (*DAY_KEYS, "price", *SMA_COLUMNS, *EMA_COLUMNS, "rsi_14", *MACD_COLUMNS, *BAND_COLUMNS)
 FEED_KEYS = ("feed", "series", "date")
+VERSION_KEYS = (*DAY_KEYS, "known_on")
 
 
 def days_before(as_of: str, days: int) -> str:
@@ -116,6 +118,52 @@ def feed_freshness(spark: SparkSession, root: str, as_of: str | None = None) ->
     return found.withColumn("days_behind", F.datediff(F.lit(as_of).cast("date"), "last_date"))
 
 
+def close_versions(points: DataFrame) -> DataFrame:
+    """Each daily close as it was known over time: a row for each day on whose points it first existed or changed.
+
+    Points are first reduced to one row per asset, closing day and landing day, so the running
+    maximum that carries the latest value on passes over a few rows for each close.
+    """
+    latest = [F.max(F.struct(F.when(clean_double(m).isNotNull(), F.col("ts_ms")).alias("ts"), clean_double(m).alias("value"))).alias(m) for m in MARKET_MEASURES]
+    landed = points.groupBy("asset_id", closing_date("ts_ms").alias("date"), utc_date("fetched_at").alias("known_on")).agg(*latest)
+    by_day = Window.partitionBy(*DAY_KEYS).orderBy("known_on")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = landed.select(*DAY_KEYS, "known_on", *[F.max(m).over(so_far)["value"].alias(m) for m in MARKET_MEASURES])
+    now = F.struct(*MARKET_MEASURES)
+    return known.withColumn("_before", F.lag(now).over(by_day)).where(~now.eqNullSafe(F.col("_before"))).drop("_before")
+
+
+def without_superseded(versions: DataFrame, keep_from: str) -> DataFrame:
+    """All versions from ``keep_from`` on, and of the older ones the newest per asset and day."""
+    recent = F.col("known_on") >= F.lit(keep_from).cast("date")
+    newest = F.max(F.when(~recent, F.col("known_on"))).over(Window.partitionBy(*DAY_KEYS))
+    return versions.withColumn("_newest", newest).where(recent | (F.col("known_on") == F.col("_newest"))).drop("_newest")
+
+
+def compact_price_versions(spark: SparkSession, root: str, keep_from: str | None = None) -> DataFrame:
+    """Store how each daily close was known over time, and merge out old versions that nobody can ask for.
+
+    New versions are appended first; only days since the last stored one are compared. Then all versions known
+    since ``keep_from`` (default: a month before the run date) stay, and of the older ones the newest per
+    asset and day. So from the day before ``keep_from`` on, the newest version known by a day is still
+    the close as known then. Readers find every kept version at any moment, see ``compact_versions``.
+    """
+    prepare(spark)
+    keep_from = keep_from or months_before(resolve_as_of(spark, None), 1)
+    path, columns = stored_path(spark, root, "price_knowledge"), [*VERSION_KEYS, *MARKET_MEASURES]
+    current = current_copy(spark, path)
+    last = spark.read.parquet(current).agg(F.max("known_on")).first()[0] if stored_exists(spark, current) else None
+
+    def since(versions: DataFrame) -> DataFrame:
+        return within(versions, start=last and last.isoformat(), column="known_on")
+
+    versions = since(close_versions(chart_points(spark, root, POINT_COLUMNS)))
+    appended = merge_versions(versions.select(*columns), current, VERSION_KEYS, since)
+    if not stored_exists(spark, current):  # no point has ever landed
+        return appended
+    return compact_versions(spark, path, VERSION_KEYS, lambda rows: without_superseded(rows, keep_from)).select(*columns)
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 REPAIR_LATE_INDICATORS_SQL = RECURSIVE_SQL + f"""
@@ -141,3 +189,24 @@ SELECT feed, series, count(value) AS readings, max(date) FILTER (WHERE value IS
        CAST({SQL_AS_OF} - max(date) FILTER (WHERE value IS NOT NULL) AS INTEGER) AS days_behind
 FROM ({FEED_VALUES_SQL}) WHERE date < {SQL_AS_OF} GROUP BY feed, series
 """
+
+_CLEAN = ", ".join(f"CASE WHEN NOT isnan({m}) THEN {m} END AS {m}" for m in MARKET_MEASURES)
+_AS_KNOWN = ", ".join(f"{sql_latest('p.' + m, 'p.ts_ms')} AS {m}" for m in MARKET_MEASURES)
+
+PRICE_VERSIONS_SQL = f"""
+WITH p AS (
+  SELECT asset_id, ts_ms, {sql_closing_date('ts_ms')} AS date, {_CLEAN},
+         CAST(DATE '1970-01-01' + CAST(floor(epoch_us(fetched_at) / 86400000000) AS INTEGER) AS DATE) AS landed
+  FROM chart_points),
+days AS (SELECT DISTINCT asset_id, date, landed AS known_on FROM p),
+known AS (
+  SELECT d.asset_id, d.date, d.known_on, {_AS_KNOWN}
+  FROM days d JOIN p ON p.asset_id = d.asset_id AND p.date = d.date AND p.landed <= d.known_on GROUP BY ALL),
+versions AS (
+  SELECT * FROM known WINDOW w AS (PARTITION BY asset_id, date ORDER BY known_on)
+  QUALIFY row_number() OVER w = 1 OR price IS DISTINCT FROM lag(price) OVER w
+       OR market_cap IS DISTINCT FROM lag(market_cap) OVER w OR total_volume IS DISTINCT FROM lag(total_volume) OVER w)
+SELECT * FROM versions
+QUALIFY known_on >= {SQL_AS_OF} - INTERVAL 1 MONTH
+     OR row_number() OVER (PARTITION BY asset_id, date, known_on >= {SQL_AS_OF} - INTERVAL 1 MONTH ORDER BY known_on DESC) = 1
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators.daily import latest_by
@@ -139,7 +139,7 @@ def merge_versions(rows: DataFrame, path: str, keys: Sequence[str], scope: Calla
     batch = 0
     if stored_exists(spark, path):
         stored = spark.read.parquet(path)
-        batch = stored.agg(F.max(VERSION)).first()[0] + 1
+        batch = (stored.agg(F.max(VERSION)).first()[0] or 0) + 1
         old = scope(current_rows(stored, keys)).select(*keys, F.struct(*measures).alias("_old"))
         new = new.join(old, list(keys), "full_outer").where(~F.col("_new").eqNullSafe(F.col("_old")))
     changes = new.select(*keys, *[F.col("_new")[c].alias(c) for c in measures], F.col("_new").isNull().alias(GONE))
@@ -147,3 +147,37 @@ def merge_versions(rows: DataFrame, path: str, keys: Sequence[str], scope: Calla
     if not stored_exists(spark, path):  # no row was ever written
         return spark.createDataFrame([], rows.schema)
     return current_rows(spark.read.parquet(path), keys).select(*rows.columns)
+
+
+COPIES = ("copy-a", "copy-b")
+
+
+def current_copy(spark: SparkSession, path: str) -> str:
+    """Folder with the valid copy of a table that :func:`compact_versions` rewrites.
+
+    It is the one whose last write ended latest, so a copy that is still being written, or whose
+    writing was stopped, is never read.
+    """
+    ended = {}
+    for copy in COPIES:
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{copy}/_SUCCESS")
+        files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(marker):
+            ended[files.getFileStatus(marker).getModificationTime()] = copy
+    return f"{path}/{ended[max(ended)] if ended else COPIES[0]}"
+
+
+def compact_versions(spark: SparkSession, path: str, keys: Sequence[str], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rewrite a table that :func:`merge_versions` keeps, with only the current rows that ``keep`` returns.
+
+    The rows go to the copy not in use, with one file per month however many appends there were. Readers
+    change over once it is complete, and those that began before still find the old copy, which stays
+    until the next compaction. A stop halfway leaves the old copy valid. Only one job may write to
+    the table at a time.
+    """
+    old = current_copy(spark, path)
+    new = next(f"{path}/{copy}" for copy in COPIES if not old.endswith(copy))
+    stored = spark.read.parquet(old)
+    kept = keep(current_rows(stored, keys)).withColumns({GONE: F.lit(False), VERSION: F.lit(0).cast("bigint")}).select(*stored.columns)
+    replace_table(kept, new, ["month"])
+    return current_rows(spark.read.schema(stored.schema).parquet(new), keys)

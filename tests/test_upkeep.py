@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlewick.plans import context, dashboard, upkeep
 from candlewick.plans.common import stored_path
 from candlewick.plans.indicators import indicators, series
-from candlewick.sinks import merge_versions
+from candlewick.sinks import current_copy, merge_versions
 
 MS_PER_DAY = 86_400_000
 
@@ -115,3 +115,29 @@ def test_page_files_continue_each_other_in_date_order(spark, sf0001, fresh_wareh
         assert all(own[0].split(",") == header for own in lines)
         keys = [(c[header.index("date")], int(c[header.index("asset_id")])) for own in lines for c in (line.split(",") for line in own[1:])]
         assert keys == sorted(keys) and keys
+
+
+def test_old_versions_are_merged_out_and_recent_ones_stay(spark, fresh_warehouse):
+    root = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) / "landing"
+    path = stored_path(spark, str(root), "price_knowledge")
+
+    def compact(keep_from):
+        spark.catalog.clearCache()
+        return plain(upkeep.compact_price_versions(spark, str(root), keep_from), "date", "known_on", "price")
+
+    # the close of day 1 grows on days 2, 4 and 6; on day 5 it is only repeated
+    land_points(root, "a.parquet", [(1, 1, 10.0, 2), (1, 1, 11.0, 4), (1, 1, 11.0, 5), (1, 2, 20.0, 3)])
+    kept = [("2024-01-01", "2024-01-02", 10.0), ("2024-01-01", "2024-01-04", 11.0), ("2024-01-02", "2024-01-03", 20.0)]
+    assert compact("2024-01-01") == kept
+    land_points(root, "b.parquet", [(1, 1, 12.0, 6)])
+    assert compact("2024-01-05") == [kept[1], ("2024-01-01", "2024-01-06", 12.0), kept[2]]
+    files = len(spark.read.parquet(current_copy(spark, path)).inputFiles())
+    assert compact("2024-01-05") == [kept[1], ("2024-01-01", "2024-01-06", 12.0), kept[2]]
+    assert len(spark.read.parquet(current_copy(spark, path)).inputFiles()) == files == 1
+
+    # a copy whose writing was stopped has no mark of its end, and is not read
+    whole = current_copy(spark, path)
+    other = whole.replace("copy-a", "copy-x").replace("copy-b", "copy-a").replace("copy-x", "copy-b")
+    spark.read.parquet(whole).limit(1).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(other)
+    assert current_copy(spark, path) == whole
+    assert compact("2024-01-07") == [("2024-01-01", "2024-01-06", 12.0), kept[2]]
