@@ -50,7 +50,7 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Mail and network addresses, cards, phone numbers and more in each document."""
+    """Mail and network addresses, cards, phone numbers, secrets and more in each document."""
     spans = personal_spans(F.col("text"))
     found = read_table(spark, root, "documents").select("doc_id", spans.alias("found"))
 
@@ -59,7 +59,7 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
     base = F.filter("found", lambda s: s["rank"] < 4)
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
-    return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"), F.size("found").cast("long").alias("n_spans"))
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
