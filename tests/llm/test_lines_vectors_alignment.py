@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from candlewick.llm.common import connected_components
-from candlewick.llm.line_dedup import drop_repeated_lines
+from candlewick.llm.line_dedup import BUCKETS, LineRuns, drop_repeated_lines
 from candlewick.llm.token_alignment import align_tokenizers, byte_letters
 from candlewick.llm.vector_codes import encode_vectors
 
@@ -69,6 +69,16 @@ def test_repeated_lines_stay_in_the_last_document_only(spark):
     assert drop_repeated_lines(docs.limit(0), batches=2).count() == 0
 
 
+def test_each_bucket_of_a_run_is_one_file_however_many_tasks_there_are(spark, monkeypatch):
+    lines = spark.range(3000).select(F.col("id").cast("string").cast("binary").alias("line"), "id")
+    deal = type(lines).repartition
+    monkeypatch.setattr(type(lines), "repartition", lambda self, count, *columns: deal(self, 3 * count + 1, *columns))
+    runs = LineRuns(spark)
+    runs.add(lines)
+    assert len(runs.lines().inputFiles()) == BUCKETS
+    assert runs.lines().count() == 3000
+
+
 def coded(vectors: list[list[int]], parts: int, entries: int, rounds: int) -> list[tuple[str, int]]:
     """Codes and errors by Lloyd's algorithm in plain Python; vectors come in the order of their ids."""
     cut = [[v[p * len(v) // parts : (p + 1) * len(v) // parts] for p in range(parts)] for v in vectors]
