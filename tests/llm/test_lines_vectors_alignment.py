@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 
 from candlewick.llm.common import connected_components
 from candlewick.llm.line_dedup import BUCKETS, LineRuns, drop_repeated_lines
-from candlewick.llm.token_alignment import align_tokenizers, byte_letters
+from candlewick.llm.token_alignment import Aligner, align_tokenizers, byte_letters
 from candlewick.llm.vector_codes import encode_vectors
 
 DOCS = "doc_id long, text string"
@@ -121,7 +123,12 @@ def test_alignment_equals_whole_text_encoding(spark):
     def ends(tokens: list[bytes]) -> list[int]:
         return np.cumsum([len(t) for t in tokens]).tolist()
 
-    sizes, links = {}, {}
+    def written(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> str:
+        cuts = [0, *sorted({*a_ends} & {*b_ends})]
+        groups = [[",".join(str(t) for t, e in zip(ids, own, strict=True) if low < e <= high) for ids, own in ((a, a_ends), (b, b_ends))] for low, high in pairwise(cuts)]
+        return hashlib.sha256(";".join(map("|".join, groups)).encode()).hexdigest() if groups else ""
+
+    sizes, links, groups = {}, {}, {}
     for i, text in rows:
         a, b = (one.encode(" " + text, add_special_tokens=False).ids, two.encode(text)) if text else ([], [])
         a_bytes = [bytes(letters[c] for c in one.id_to_token(t)) for t in a]
@@ -129,11 +136,31 @@ def test_alignment_equals_whole_text_encoding(spark):
         if not text or not b"".join(a_bytes) == b"".join(b_bytes) == (" " + text).encode():
             a, b, a_bytes, b_bytes = [], [], [], []
         at = dict(zip(ends(b_bytes), b, strict=True))
+        groups[i] = written(a, ends(a_bytes), b, ends(b_bytes)) if i < 802 else None
         sizes[i], links[i] = (len(a), len(b)), [(t, at[e]) for t, e in zip(a, ends(a_bytes), strict=True) if e in at]
     count = Counter(link for own in links.values() for link in own)
     most = {b: max(n for (_, other), n in count.items() if other == b) for _, b in count}
     want = {i: (*sizes[i], len(own), sum(count[x] == most[x[1]] for x in own), sum(count[x] for x in own)) for i, own in links.items()}
     found = align_tokenizers(spark.createDataFrame(rows, DOCS), *paths)
     assert {r.id: (r.n_a, r.n_b, r.n_links, r.n_best, r.count_sum) for r in found.texts.collect()} == want
+    assert {r.id: r.groups_sha256 if r.id < 802 else None for r in found.texts.collect()} == groups
     assert {(r.a, r.b): r.links for r in found.links.collect()} == count
     assert align_tokenizers(spark.createDataFrame([], DOCS), *paths).texts.count() == 0
+
+
+def test_new_words_are_encoded_many_at_once():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as one, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as two:
+        aligner = Aligner(one.read(), two.read())
+    sent = []
+
+    class Counted:
+        def __init__(self, tokenizer: Tokenizer) -> None:
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name: str):
+            return lambda texts, **options: sent.extend(texts) or getattr(self.tokenizer, name)(texts, **options)
+
+    aligner.one = Counted(aligner.one)
+    _, counts = aligner.places([" ".join(f"word{k}" for k in range(5000))])
+    assert counts.tolist() == [5000] and 0 < len(sent) <= 10
